@@ -20,14 +20,10 @@ def try_date(year: Column, month: Column, day: Column) -> Column:
 def parse_exact_timestamp(text: Column) -> Column:
     """``YYYY-MM-DD HH:MM:SS`` as a zone-less timestamp; null for any other form.
 
-    Impossible times (30 February, hour 24, second 60) are null too.
+    Impossible times (30 February, hour 24, second 60) are null too: the shape
+    is checked first, then Spark's own timestamp parser rejects bad values.
     """
-    def part(start: int, length: int) -> Column:
-        return to_type(F.substring(text, start, length), "int")
-
-    ok = text.rlike(EXACT_TS_PATTERN) & (part(18, 2) < 60)
-    return F.when(ok, F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                               part(12, 2), part(15, 2), part(18, 2)))
+    return F.when(text.rlike(EXACT_TS_PATTERN), text.try_cast("timestamp_ntz"))
 
 
 def four_digit_year(year: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql.types import StringType
 
 def clean_id(c: Column) -> Column:
     """Drop every double quote, then the outer spaces: ``" 07001"`` -> ``07001``."""
-    return F.trim(F.regexp_replace(c, '"', ""))
+    return F.trim(F.replace(c, F.lit('"'), F.lit("")))
 
 
 def strip_message_end(c: Column) -> Column:

@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanair.functions import EARTH_RADIUS_KM, haversine_km, unit_xyz
-from urbanair.operators.joins import MAX_BROADCAST_ROWS, fits_broadcast, small_side
+from urbanair.operators.joins import MAX_BROADCAST_ROWS, small_side
 from urbanair.sources.catalogs import NETWORK_AVERAGE_ROAD
 
-# Edge of the finest search cube in km and the growth factor between levels.
-BASE_CELL_KM = 5.0
+# Smallest edge of the first search cube in km, and the growth between levels.
+MIN_CELL_KM = 0.5
 CELL_GROWTH = 4.0
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
@@ -61,8 +61,21 @@ def _cells(cols, size: float) -> list:
     return [F.floor(c / size).cast("long") for c in cols]
 
 
+def _first_cell_km(station_count: int, ranges: list[float]) -> float:
+    """Edge of the first search cube: twice the mean station spacing.
+
+    Stations lie on a surface, so the spacing is the square root of the area
+    they span per station; twice that settles most sensors at the first level
+    while keeping the candidates per sensor near constant as stations grow.
+    """
+    spans = sorted(r or 0.0 for r in ranges)[-2:]
+    area = spans[0] * spans[1]
+    spacing = (area / max(station_count, 1)) ** 0.5
+    return max(MIN_CELL_KM, 2 * spacing)
+
+
 def nearest_station(points: DataFrame, stations: DataFrame,
-                    base_cell_km: float = BASE_CELL_KM, growth: float = CELL_GROWTH) -> DataFrame:
+                    base_cell_km: float | None = None, growth: float = CELL_GROWTH) -> DataFrame:
     """For each distinct (lat, lon) of ``points``: nearest station code and km.
 
     Ties go to the lowest code; there is no distance cap. ``stations`` has
@@ -80,7 +93,13 @@ def nearest_station(points: DataFrame, stations: DataFrame,
     st = (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
           .select("station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
                   sx.alias("sx"), sy.alias("sy"), sz.alias("sz")))
-    broadcast_keys = fits_broadcast(st, MAX_BROADCAST_ROWS // len(_NEIGHBOURS))
+    # One pass over the stations gives their number (the broadcast size check)
+    # and their spread (the first cube size).
+    stats = st.agg(F.count(F.lit(1)).alias("n"),
+                   *[(F.max(c) - F.min(c)).alias(f"r{c}") for c in ("sx", "sy", "sz")]).first()
+    broadcast_keys = stats["n"] * len(_NEIGHBOURS) <= MAX_BROADCAST_ROWS
+    if base_cell_km is None:
+        base_cell_km = _first_cell_km(stats["n"], [stats["rsx"], stats["rsy"], stats["rsz"]])
     offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _NEIGHBOURS])
 
     found = []

@@ -94,7 +94,12 @@ def fit_ols(examples: DataFrame) -> tuple[LinearModel, float, int]:
 
 
 def fit_per_group(examples: DataFrame, group_by: Sequence[str], min_rows: int = 1) -> DataFrame:
-    """One least-squares model per group with at least ``min_rows`` examples, plus its mse."""
+    """One least-squares model per group with at least ``min_rows`` examples, plus its mse.
+
+    The examples (one row per station-day) are read twice, for the moments and
+    for the residuals, so they are kept in memory between the two.
+    """
+    examples = examples.persist()
     coefs = ols_coefficients(examples, group_by).where(F.col("n") >= min_rows)
     scored = examples.join(coefs, list(group_by))
     residual = F.col("label") - (F.col("intercept") + F.col("w_weekday") * F.col("weekday")
