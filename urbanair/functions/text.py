@@ -16,7 +16,10 @@ def clean_id(c: Column) -> Column:
 
 def strip_message_end(c: Column) -> Column:
     """Remove one trailing newline and a carriage return just before it."""
-    return F.regexp_replace(c, r"\r?\n\z", "")
+    n = F.length(c)
+    return (F.when(c.endswith("\r\n"), F.substring(c, F.lit(1), n - 2))
+            .when(c.endswith("\n"), F.substring(c, F.lit(1), n - 1))
+            .otherwise(c))
 
 
 def strip_line_tail(c: Column) -> Column:
@@ -42,3 +45,13 @@ def ascii_fold(s: pa.Array) -> pa.Array:
 def to_type(c, data_type: str) -> Column:
     """``c`` cast to ``data_type``, null where the value does not convert."""
     return (F.col(c) if isinstance(c, str) else c).try_cast(data_type)
+
+
+def let(value: Column, body) -> Column:
+    """``body(v)`` where ``v`` is ``value`` computed once per row.
+
+    Catalyst copies an aliased expression into every filter that refers to it,
+    so a costly value (a split line) used by many fields would be recomputed
+    for each; binding it as a lambda argument evaluates it exactly once.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

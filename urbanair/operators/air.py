@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanair.functions import to_type
-
-from urbanair.functions import try_date
+from urbanair.functions import to_type, try_date
 from urbanair.operators.joins import lookup_join
 from urbanair.sources.air import AIR_CELL_WIDTH, AIR_CELLS, AIR_VALUE_WIDTH
 from urbanair.sources.catalogs import pollutant_names, station_names

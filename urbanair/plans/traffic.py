@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanair.functions import to_type
-
 from urbanair.operators import daily, lookup, render
 from urbanair.plans.geo import load_sensor_catalog
 from urbanair.session import new_job_dir

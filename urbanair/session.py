@@ -45,12 +45,6 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` use the shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_dir(spark) + "/rdd")
-
-
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/urbanair/{name}/{uuid.uuid4().hex}"

@@ -14,8 +14,10 @@ def write_lines(lines: DataFrame, folder: str, by: str = "file") -> None:
     """Overwrite ``folder`` with ``line`` text, one sub-folder per value of ``by``.
 
     Each source month file gets its own output set (``file=07-2023.csv/``).
+    Rows are not shuffled: every task sorts its own rows by month and writes
+    one file per month it holds, so a large month is written by many tasks.
     """
-    (lines.select(by, "line").repartition(by).write.mode("overwrite")
+    (lines.select(by, "line").sortWithinPartitions(by).write.mode("overwrite")
      .partitionBy(by).text(folder))
 
 

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from urbanair.functions import to_type
 from pyspark.sql.types import (IntegerType, StringType, StructField, StructType)
 
-from urbanair.functions import (clean_id, four_digit_year, is_blank, parse_exact_timestamp,
-                                strip_message_end, try_date)
+from urbanair.functions import (clean_id, four_digit_year, is_blank, let, parse_exact_timestamp,
+                                strip_message_end, to_type, try_date)
 
 # Columns of one raw monthly traffic file, in file order (the header is not used).
 RAW_TRAFFIC_SCHEMA = StructType([
@@ -93,42 +91,52 @@ def accepted_traffic(raw: DataFrame) -> DataFrame:
                     "type", "velocity", "error", "integration", "file"))
 
 
+def _reading(t: Column) -> Column:
+    """The reading (or rejection) of one typed field struct ``t``."""
+    well = t["n"] == 12
+    ints_ok = F.lit(True)
+    for i in TRAFFIC_LINE_INT_FIELDS:
+        ints_ok = ints_ok & t[f"i{i}"].isNotNull()
+    year = four_digit_year(t["i2"])
+    date = try_date(year, t["i3"], t["i4"])
+    reason = F.when(~well, "fields").when(~ints_ok, "number").when(date.isNull(), "date")
+    station = t["f12"]
+    return F.struct(
+        reason.alias("reason"),
+        F.when(well, t["f1"]).alias("identif"),
+        F.when(well, date).alias("date"),
+        F.when(well, year).alias("year"),
+        F.when(well, t["i3"]).alias("month"),
+        F.when(well, t["i4"]).alias("day"),
+        F.when(well, t["i5"]).alias("intensity"),
+        F.when(well, t["i6"]).alias("occupation"),
+        F.when(well, t["i7"]).alias("load"),
+        F.when(well, t["f8"]).alias("type"),
+        F.when(well, t["i9"]).cast("double").alias("velocity"),
+        F.when(well, t["f10"]).alias("error"),
+        F.when(well, t["i11"]).alias("integration"),
+        F.when(well & (station != "") & (station != "None"), station).alias("station"))
+
+
+def _typed_fields(p: Column) -> Column:
+    """Field count, the text fields and the integer fields of a split line."""
+    return F.struct(F.size(p).alias("n"),
+                    *[F.get(p, i).alias(f"f{i + 1}") for i in range(len(TRAFFIC_LINE_FIELDS))],
+                    *[to_type(F.get(p, i - 1), "int").alias(f"i{i}") for i in TRAFFIC_LINE_INT_FIELDS])
+
+
 def parse_traffic_lines(messages: DataFrame) -> DataFrame:
     """Split 12-field pipe messages; ``reason`` says why a message is unusable.
 
     Keeps ``offset`` and the raw ``value``. ``reason`` is ``fields`` (not 12
     fields), ``number`` (a numeric field is not an integer) or ``date`` (no real
-    day); null for well-formed readings.
+    day); null for well-formed readings. Each line is split and typed once
+    per row (see ``functions.let``), also where a filter on ``reason`` is
+    pushed down to the scan.
     """
     parts = F.split(strip_message_end(F.col("value")), r"\|", -1)
-    field = {name: parts.getItem(i) for i, name in enumerate(TRAFFIC_LINE_FIELDS)}
-    as_int = {i: to_type(parts.getItem(i - 1), "int") for i in TRAFFIC_LINE_INT_FIELDS}
-    ints_ok = F.lit(True)
-    for c in as_int.values():
-        ints_ok = ints_ok & c.isNotNull()
-    year = four_digit_year(as_int[2])
-    date = try_date(year, as_int[3], as_int[4])
-    n = F.size(parts)
-    reason = (F.when(n != 12, "fields").when(~ints_ok, "number").when(date.isNull(), "date"))
-    well = n == 12
-    station = field["station"]
-    return messages.select(
-        "offset", "value",
-        reason.alias("reason"),
-        F.when(well, field["identif"]).alias("identif"),
-        F.when(well, date).alias("date"),
-        F.when(well, year).alias("year"),
-        F.when(well, as_int[3]).alias("month"),
-        F.when(well, as_int[4]).alias("day"),
-        F.when(well, as_int[5]).alias("intensity"),
-        F.when(well, as_int[6]).alias("occupation"),
-        F.when(well, as_int[7]).alias("load"),
-        F.when(well, field["type"]).alias("type"),
-        F.when(well, as_int[9]).cast("double").alias("velocity"),
-        F.when(well, field["error"]).alias("error"),
-        F.when(well, as_int[11]).alias("integration"),
-        F.when(well & (station != "") & (station != "None"), station).alias("station"),
-    )
+    reading = let(parts, lambda p: let(_typed_fields(p), _reading))
+    return messages.select("offset", "value", reading.alias("r")).select("offset", "value", "r.*")
 
 
 READING_COLUMNS = ("offset", "identif", "date", "year", "month", "day", "intensity",
