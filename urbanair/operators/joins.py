@@ -15,16 +15,25 @@ def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, keep: bool = False) -> DataFrame:
+    """``df`` with a broadcast hint when its size is proven small, else unchanged.
+
+    With ``keep`` the side stays in memory from the count to the broadcast, so
+    an expensive derived dimension (the sensor catalog) is computed once.
+    """
+    side = df.persist() if keep else df
+    if fits_broadcast(side, max_rows):
+        return F.broadcast(side)
+    if keep:
+        side.unpersist()
+    return df
 
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                max_rows: int = MAX_BROADCAST_ROWS, keep: bool = False) -> DataFrame:
     """Join a fact table to a dimension; the dimension is broadcast if small enough.
 
     The fact side is never shuffled for a broadcast dimension, so a hot key in the
     facts costs nothing extra.
     """
-    return fact.join(small_side(dim, max_rows), on, how)
+    return fact.join(small_side(dim, max_rows, keep), on, how)

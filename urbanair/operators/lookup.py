@@ -41,4 +41,4 @@ def assign_station(facts: DataFrame, catalog: DataFrame, id_col: str = "identif"
     keys = catalog_keys(catalog).withColumnRenamed("key", id_col)
     if not with_pass:
         keys = keys.drop("pass")
-    return lookup_join(facts, keys, id_col, "left")
+    return lookup_join(facts, keys, id_col, "left", keep=True)
