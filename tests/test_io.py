@@ -81,3 +81,23 @@ def test_preparation_jobs_account_for_every_line(spark, tiny, tmp_path):
     assert air_counts["rows"] == air.prepare_air(spark, tiny).count()
     assert feeds.traffic_feed_rejects(spark, tiny).count() + feeds.read_traffic_lines(spark, tiny).count() \
         == read_table(spark, tiny, "traffic_feed").count()
+
+
+def test_prepared_files_read_as_tables(spark, tiny, tmp_path):
+    from urbanair.plans import air
+    from urbanair.sources.air import read_air_files
+    from urbanair.sources.traffic import read_traffic_files
+    traffic.write_traffic_files(spark, tiny, str(tmp_path / "traffic"))
+    readings = read_traffic_files(spark, str(tmp_path / "traffic"))
+    cols = ["identif", "date", "intensity", "error", "station"]
+    assert rows_of_spark(readings.select(*cols)) == rows_of_spark(traffic.prepare_traffic(spark, tiny).select(*cols))
+    assert spark.sql("SELECT count(*) FROM traffic").first()[0] == readings.count()
+    air.write_air_files(spark, tiny, str(tmp_path / "air"))
+    back = read_air_files(spark, str(tmp_path / "air"))
+    cols = ["station", "measurement", "year", "month", "day", "value"]
+    assert rows_of_spark(back.select(*cols)) == rows_of_spark(air.prepare_air(spark, tiny).select(*cols))
+    # Made-up line in the short form.
+    (tmp_path / "short").mkdir()
+    (tmp_path / "short" / "a.txt").write_text("Ozone|North Square|28079004|2013|07|15|42\n")
+    (row,) = read_air_files(spark, str(tmp_path / "short"), layout="short").collect()
+    assert row.station == "28079004" and row.year == 2013 and float(row.value) == 42.0

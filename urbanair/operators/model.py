@@ -143,8 +143,8 @@ def fit_gradient_descent(examples: DataFrame, iterations: int = 10, step: float
 
 
 def save_model(spark: SparkSession, model: LinearModel, path: str) -> None:
-    """Store the coefficients as a one-row Parquet table."""
-    spark.createDataFrame([asdict(model)]).write.mode("overwrite").parquet(path)
+    """Store the coefficients as a one-row Parquet table at a new ``path``."""
+    spark.createDataFrame([asdict(model)]).write.mode("errorifexists").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str) -> LinearModel:

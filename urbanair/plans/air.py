@@ -128,6 +128,6 @@ def prepare_air_job(spark: SparkSession, data_dir: str, output_dir: str) -> dict
     rows = prepared_air(raw, read_table(spark, data_dir, "air_stations"),
                         read_table(spark, data_dir, "pollutants"))
     sinks.write_lines(rows.select("file", render.air_line().alias("line")), f"{output_dir}/air")
-    air_source.malformed_air_lines(raw).write.mode("overwrite").parquet(f"{output_dir}/malformed")
+    air_source.malformed_air_lines(raw).write.mode("errorifexists").parquet(f"{output_dir}/malformed")
     return {"rows": sinks.read_lines(spark, f"{output_dir}/air").count(),
             "malformed": spark.read.parquet(f"{output_dir}/malformed").count()}

@@ -91,8 +91,8 @@ def build_sensor_catalog(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def write_sensor_catalog(catalog: DataFrame, output_dir: str) -> None:
-    """Overwrite ``output_dir`` with the catalog as headerless pipe files."""
-    (catalog.write.mode("overwrite").option("sep", "|").option("header", False)
+    """Write the catalog as headerless pipe files into a new ``output_dir``."""
+    (catalog.write.mode("errorifexists").option("sep", "|").option("header", False)
      .option("nullValue", "").csv(output_dir))
 
 

@@ -106,6 +106,6 @@ def prepare_traffic_job(spark: SparkSession, data_dir: str, output_dir: str) ->
     readings = prepared_traffic(raw, load_sensor_catalog(spark, data_dir))
     sinks.write_lines(readings.select("file", render.traffic_line().alias("line")),
                       f"{output_dir}/readings")
-    traffic.traffic_rejects(raw).write.mode("overwrite").parquet(f"{output_dir}/rejects")
+    traffic.traffic_rejects(raw).write.mode("errorifexists").parquet(f"{output_dir}/rejects")
     return {"readings": sinks.read_lines(spark, f"{output_dir}/readings").count(),
             "rejects": spark.read.parquet(f"{output_dir}/rejects").count()}

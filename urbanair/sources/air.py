@@ -19,8 +19,8 @@ AIR_PREFIX_FIELDS = (("measurement", 9), ("type", 11), ("time_format", 13), ("ye
                      ("month", 17))
 
 
-def read_air_text(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*txt`` file of a folder as ``(file, line)`` rows."""
+def read_air_text(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Every ``*txt`` file of one or more folders as ``(file, line)`` rows."""
     return (spark.read.option("pathGlobFilter", "*txt").text(folder)
             .select(F.col("_metadata.file_name").alias("file"), F.col("value").alias("line")))
 
@@ -63,3 +63,23 @@ def well_formed_air(air_raw: DataFrame) -> DataFrame:
                       for name, start in AIR_PREFIX_FIELDS],
                     F.substring(line, AIR_PREFIX_LENGTH + 1, AIR_CELLS * AIR_CELL_WIDTH).alias("cells"),
                     "file"))
+
+
+# Prepared air files: the full 10-field form and the short 7-field form.
+AIR_FILE_SCHEMAS = {
+    "full": ("product string, road string, station string, measurement int, type int, "
+             "time_format int, year int, month int, day int, value decimal(9,4)"),
+    "short": "product string, road string, station string, year int, month int, day int, value decimal(9,4)",
+}
+
+
+def read_air_files(spark: SparkSession, paths: str | list[str], layout: str = "full") -> DataFrame:
+    """Prepared headerless pipe air files, typed; also the SQL view ``air``.
+
+    Station codes stay text. Two-digit years (the original stored form) are
+    read as written.
+    """
+    air = (spark.read.schema(AIR_FILE_SCHEMAS[layout]).option("sep", "|").option("header", False)
+           .option("mode", "PERMISSIVE").csv(paths))
+    air.createOrReplaceTempView("air")
+    return air

@@ -31,8 +31,10 @@ TRAFFIC_LINE_FIELDS = ("identif", "year", "month", "day", "intensity", "occupati
 TRAFFIC_LINE_INT_FIELDS = (2, 3, 4, 5, 6, 7, 9, 11)
 
 
-def read_raw_traffic_csv(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``*csv`` file of a folder: semicolons, a header, quoted strings.
+def read_raw_traffic_csv(spark: SparkSession, folder: str | list[str]) -> DataFrame:
+    """Every ``*csv`` file of one or more folders: semicolons, a header, quoted strings.
+
+    Several monthly folders or files are read as one table, repeats kept.
 
     Ids are declared as text so leading zeros survive; ``file`` is the source
     file name. Unreadable numbers become null and are rejected later.
@@ -152,3 +154,17 @@ def traffic_feed_rejects(messages: DataFrame) -> DataFrame:
     """Messages that are not well-formed readings: offset, raw value, reason."""
     return (parse_traffic_lines(messages).where(F.col("reason").isNotNull())
             .select("offset", "value", "reason"))
+
+
+def read_traffic_files(spark: SparkSession, paths: str | list[str]) -> DataFrame:
+    """Prepared 12-field pipe files (one or more folders or globs) as typed readings.
+
+    Malformed lines are dropped here; use ``parse_traffic_lines`` on
+    ``spark.read.text(...)`` to see them. The result is also available to SQL
+    as the view ``traffic``.
+    """
+    lines = spark.read.text(paths).select(F.lit(None).cast("bigint").alias("offset"),
+                                          F.concat("value", F.lit("\n")).alias("value"))
+    readings = read_traffic_lines(lines).drop("offset")
+    readings.createOrReplaceTempView("traffic")
+    return readings

@@ -38,5 +38,5 @@ def compact(spark: SparkSession, folder: str, keys: Sequence[str], target: str)
     A long-running stream can then continue into ``target`` with the same
     checkpoint, since later batch ids are larger.
     """
-    (read_upserted(spark, folder, keys).write.mode("overwrite")
+    (read_upserted(spark, folder, keys).write.mode("errorifexists")
      .parquet(f"{target}/batch_id=0"))
