@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urbanair.functions import strip_line_tail
+from urbanair.functions import strip_line_tail, to_type
 
 # Layout of one monthly air line: an 18-character prefix, then 31 day cells of a
 # 5-character value and a 1-character flag.
@@ -27,7 +27,7 @@ def read_air_text(spark: SparkSession, folder: str | list[str]) -> DataFrame:
 
 def _two_digits(line: Column, start: int) -> Column:
     s = F.substring(line, start, 2)
-    return F.when(s.rlike(r"^[0-9]{2}\z"), s.cast("int"))
+    return F.when(s.rlike(r"^[0-9]{2}\z"), to_type(s, "int"))
 
 
 def malformed_reason(line: Column) -> Column:
@@ -59,7 +59,7 @@ def well_formed_air(air_raw: DataFrame) -> DataFrame:
     line = strip_line_tail(F.col("line"))
     return (air_raw.where(malformed_reason(line).isNull())
             .select(F.substring(line, 1, 8).alias("station"),
-                    *[F.substring(line, start, 2).cast("int").alias(name)
+                    *[to_type(F.substring(line, start, 2), "int").alias(name)
                       for name, start in AIR_PREFIX_FIELDS],
                     F.substring(line, AIR_PREFIX_LENGTH + 1, AIR_CELLS * AIR_CELL_WIDTH).alias("cells"),
                     "file"))
