@@ -46,24 +46,21 @@ def with_wgs84(df: DataFrame, easting: str, northing: str, lat: str = "lat", lon
     projection stays small enough for whole-stage code generation.
     """
     big_a, beta, delta = _inverse_series()
-    lon0 = math.radians(zone * 6 - 183)
-    xi, eta = F.col("_utm_xi"), F.col("_utm_eta")
-    xi_p, eta_p = xi, eta
-    for j, b in enumerate(beta, start=1):
-        xi_p = xi_p - b * F.sin(2 * j * xi) * F.cosh(2 * j * eta)
-        eta_p = eta_p - b * F.cos(2 * j * xi) * F.sinh(2 * j * eta)
-    chi = F.col("_utm_chi")
-    phi = chi
-    for j, d in enumerate(delta, start=1):
-        phi = phi + d * F.sin(2 * j * chi)
+    k = UTM_K0 * big_a
     false_northing = 0.0 if north else 10000000.0
+    lon0 = math.radians(zone * 6 - 183)
+    xi_p = "_utm_xi" + "".join(f" - {b!r} * sin({2 * j} * _utm_xi) * cosh({2 * j} * _utm_eta)"
+                               for j, b in enumerate(beta, start=1))
+    eta_p = "_utm_eta" + "".join(f" - {b!r} * cos({2 * j} * _utm_xi) * sinh({2 * j} * _utm_eta)"
+                                 for j, b in enumerate(beta, start=1))
+    phi = "_utm_chi" + "".join(f" + {d!r} * sin({2 * j} * _utm_chi)" for j, d in enumerate(delta, start=1))
     return (df
-            .withColumns({"_utm_xi": (F.col(northing) - false_northing) / (UTM_K0 * big_a),
-                          "_utm_eta": (F.col(easting) - UTM_FALSE_EASTING) / (UTM_K0 * big_a)})
-            .withColumns({"_utm_xip": xi_p, "_utm_etap": eta_p})
-            .withColumn("_utm_chi", F.asin(F.sin("_utm_xip") / F.cosh("_utm_etap")))
-            .withColumns({lat: F.degrees(phi),
-                          lon: F.degrees(lon0 + F.atan2(F.sinh("_utm_etap"), F.cos("_utm_xip")))})
+            .withColumns({"_utm_xi": F.expr(f"(`{northing}` - {false_northing!r}) / {k!r}"),
+                          "_utm_eta": F.expr(f"(`{easting}` - {UTM_FALSE_EASTING!r}) / {k!r}")})
+            .withColumns({"_utm_xip": F.expr(xi_p), "_utm_etap": F.expr(eta_p)})
+            .withColumn("_utm_chi", F.expr("asin(sin(_utm_xip) / cosh(_utm_etap))"))
+            .withColumns({lat: F.expr(f"degrees({phi})"),
+                          lon: F.expr(f"degrees({lon0!r} + atan2(sinh(_utm_etap), cos(_utm_xip)))")})
             .drop("_utm_xi", "_utm_eta", "_utm_xip", "_utm_etap", "_utm_chi"))
 
 

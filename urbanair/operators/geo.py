@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanair.functions import EARTH_RADIUS_KM, haversine_km, unit_xyz
@@ -25,6 +25,11 @@ CELL_GROWTH = 4.0
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
+def _neighbour_offsets() -> Column:
+    """The 27 offsets (each axis -1, 0 or 1) as an array column, generated by rule."""
+    return F.expr("transform(sequence(0, 26), i -> array(i div 9 - 1, (i div 3) % 3 - 1, i % 3 - 1))")
+
+
 def locate_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Stations whose ``road + ' ' + city`` is an address of the gazetteer, with its position.
 
@@ -100,7 +105,7 @@ def nearest_station(points: DataFrame, stations: DataFrame,
     broadcast_keys = stats["n"] * len(_NEIGHBOURS) <= MAX_BROADCAST_ROWS
     if base_cell_km is None:
         base_cell_km = _first_cell_km(stats["n"], [stats["rsx"], stats["rsy"], stats["rsz"]])
-    offsets = F.array(*[F.array(*[F.lit(v) for v in o]) for o in _NEIGHBOURS])
+    offsets = _neighbour_offsets()
 
     found = []
     size = base_cell_km

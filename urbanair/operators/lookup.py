@@ -19,16 +19,16 @@ from urbanair.operators.joins import lookup_join
 
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
-    """``key, station, pass`` with one row per key, from catalog ``id, central_code, station``."""
-    forms = []
-    for pass_no, col in ((1, "id"), (2, "central_code")):
-        for prefix in ("", "0"):
-            forms.append(catalog.where(F.col(col).isNotNull()).select(
-                F.concat(F.lit(prefix), F.col(col)).alias("key"), F.lit(pass_no).alias("pass"),
-                F.col("id"), F.col("station")))
-    keys = forms[0]
-    for f in forms[1:]:
-        keys = keys.unionByName(f)
+    """``key, station, pass`` with one row per key, from catalog ``id, central_code, station``.
+
+    Each catalog row yields its four keys in one pass (id and controller code,
+    each as is and with a leading ``0``).
+    """
+    forms = F.array(*[F.struct(F.concat(F.lit(prefix), F.col(col)).alias("key"),
+                               F.lit(pass_no).alias("pass"))
+                      for pass_no, col in ((1, "id"), (2, "central_code")) for prefix in ("", "0")])
+    keys = (catalog.select("id", "station", F.inline(forms))
+            .where(F.col("key").isNotNull()))
     # Rank: pass, then id, then station with nulls after codes.
     rank = F.struct("pass", "id", F.col("station").isNull().alias("no_station"), "station")
     return (keys.groupBy("key").agg(F.min(rank).alias("r"))
