@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
-from urbanair.plans import (air, air_sql, feeds, feeds_sql, geo, geo_sql, traffic, traffic_sql,
-                            training, training_sql)
+from urbanair.plans import (air, air_sql, export, feeds, feeds_sql, geo, geo_sql, live, traffic,
+                            traffic_sql, training, training_sql)
 
 CASES = {
     "read_raw_air": (air.read_raw_air, air_sql.READ_RAW_AIR_SQL),
@@ -51,6 +51,14 @@ CASES = {
     "per_station_models": (training.per_station_models, training_sql.PER_STATION_MODELS_SQL),
     "read_traffic_lines": (feeds.read_traffic_lines, feeds_sql.READ_TRAFFIC_LINES_SQL),
     "traffic_feed_rejects": (feeds.traffic_feed_rejects, feeds_sql.TRAFFIC_FEED_REJECTS_SQL),
+    "stream_daily_traffic": (live.stream_daily_traffic, feeds_sql.STREAM_DAILY_TRAFFIC_SQL),
+    "archive_text_stream": (live.archive_text_stream, feeds_sql.ARCHIVE_TEXT_STREAM_SQL),
+    "score_traffic": (training.score_traffic, training_sql.SCORE_TRAFFIC_SQL),
+    "score_traffic_stream": (live.score_traffic_stream, training_sql.SCORE_TRAFFIC_SQL),
+    "first_scored_day": (training.first_scored_day, training_sql.FIRST_SCORED_DAY_SQL),
+    "export_daily_documents": (export.export_daily_documents, training_sql.EXPORT_DAILY_DOCUMENTS_SQL),
+    "export_fact_documents": (export.export_fact_documents, training_sql.EXPORT_FACT_DOCUMENTS_SQL),
+    "publish_traffic_lines": (export.publish_traffic_lines, traffic_sql.PUBLISH_TRAFFIC_LINES_SQL),
 }
 
 

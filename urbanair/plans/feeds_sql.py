@@ -1,6 +1,6 @@
 """DuckDB statements of the traffic topic readers, used to test them."""
 
-_SPLIT = r"""
+FEED_CTES = r"""
 m AS (
   SELECT "offset", value, string_split(regexp_replace(value, '\r?\n$', ''), '|') AS p
   FROM traffic_feed
@@ -25,13 +25,24 @@ u AS (
 )
 """
 
-READ_TRAFFIC_LINES_SQL = "WITH" + _SPLIT + r"""
+READ_TRAFFIC_LINES_SQL = "WITH" + FEED_CTES + r"""
 SELECT "offset", p[1] AS identif, date, year4 AS year, mo AS month, d AS day, intensity, occupation,
        load, p[8] AS type, CAST(velocity AS DOUBLE) AS velocity, p[10] AS error, integration,
        CASE WHEN p[12] = '' OR p[12] = 'None' THEN NULL ELSE p[12] END AS station
 FROM u WHERE reason IS NULL
 """
 
-TRAFFIC_FEED_REJECTS_SQL = "WITH" + _SPLIT + r"""
+TRAFFIC_FEED_REJECTS_SQL = "WITH" + FEED_CTES + r"""
 SELECT "offset", value, reason FROM u WHERE reason IS NOT NULL
 """
+
+
+STREAM_DAILY_TRAFFIC_SQL = "WITH" + FEED_CTES + r"""
+SELECT p[12] AS station, date, CAST(sum(intensity) AS BIGINT) AS intensity, count(*) AS readings
+FROM u WHERE reason IS NULL AND p[10] = 'N' AND p[12] <> '' AND p[12] <> 'None'
+GROUP BY p[12], date
+"""
+
+ARCHIVE_TEXT_STREAM_SQL = r"""
+SELECT "offset", "partition", ts, key, value, CAST(ts AS DATE) AS ingest_date FROM text_feed
+"""

@@ -109,3 +109,6 @@ WRITE_TRAFFIC_FILES_SQL = TRAFFIC_CTES + "SELECT file, " + _LINE.format(
 WRITE_TRAFFIC_FILES_LEGACY_SQL = TRAFFIC_CTES + "SELECT file, " + _LINE.format(
     year="lpad(CAST(year % 100 AS VARCHAR), 2, '0')",
     station="coalesce(station, 'None')") + " AS line FROM prepared"
+
+PUBLISH_TRAFFIC_LINES_SQL = TRAFFIC_CTES + "SELECT CAST(NULL AS VARCHAR) AS key, " + _LINE.format(
+    year="CAST(year AS VARCHAR)", station="coalesce(station, '')") + " || chr(10) AS value FROM prepared"

@@ -1,6 +1,7 @@
 """DuckDB statements of the daily join and model queries, used to test them."""
 
 from urbanair.plans.air_sql import AIR_CTES
+from urbanair.plans.feeds_sql import FEED_CTES
 from urbanair.plans.traffic_sql import TRAFFIC_CTES
 
 _DAILY = TRAFFIC_CTES + "," + AIR_CTES + r""",
@@ -92,3 +93,40 @@ FROM model m JOIN examples e USING (station)
 WHERE m.n >= 5
 GROUP BY m.station, m.intercept, m.w_weekday, m.w_class, m.n
 """
+
+# Feed traffic per station and day, scored with the model fitted on station 28079004.
+_SCORED = _DAILY + r""",
+examples AS (SELECT * FROM features WHERE station IN ('28079004')),
+""" + _FIT.format(group="", group_by="") + "," + FEED_CTES + r""",
+feed_days AS (
+  SELECT p[12] AS station, date, CAST(sum(intensity) AS BIGINT) AS intensity
+  FROM u WHERE reason IS NULL AND p[10] = 'N' AND p[12] <> '' AND p[12] <> 'None'
+  GROUP BY p[12], date
+),
+scored AS (
+  SELECT f.station, f.date, f.intensity, isodow(f.date) - 1 AS weekday,
+         CASE WHEN f.intensity < 10 THEN 1 WHEN f.intensity < 50 THEN 2 WHEN f.intensity < 100 THEN 3
+              WHEN f.intensity < 500 THEN 4 WHEN f.intensity < 1000 THEN 5 WHEN f.intensity < 1500 THEN 6
+              ELSE 7 END AS intensity_class
+  FROM feed_days f
+)
+"""
+
+SCORE_TRAFFIC_SQL = _SCORED + r"""
+SELECT s.station, s.date, s.intensity, s.weekday, s.intensity_class,
+       m.intercept + m.w_weekday * s.weekday + m.w_class * s.intensity_class AS value_air
+FROM scored s, model m
+"""
+
+FIRST_SCORED_DAY_SQL = SCORE_TRAFFIC_SQL + " ORDER BY date, station LIMIT 1"
+
+EXPORT_DAILY_DOCUMENTS_SQL = _DAILY + r"""
+SELECT station, CAST(year(date) AS BIGINT) AS year, CAST(month(date) AS BIGINT) AS month,
+       CAST(day(date) AS BIGINT) AS day, CAST(value_air AS DOUBLE) AS value_air, intensity
+FROM both_days WHERE station IN ('28079004')
+"""
+
+EXPORT_FACT_DOCUMENTS_SQL = _DAILY + r"""
+SELECT 'traffic' AS collection, count(*) AS documents FROM prepared
+UNION ALL SELECT 'air', count(*) FROM air_rows
+"""
