@@ -59,6 +59,8 @@ CASES = {
     "export_daily_documents": (export.export_daily_documents, training_sql.EXPORT_DAILY_DOCUMENTS_SQL),
     "export_fact_documents": (export.export_fact_documents, training_sql.EXPORT_FACT_DOCUMENTS_SQL),
     "publish_traffic_lines": (export.publish_traffic_lines, traffic_sql.PUBLISH_TRAFFIC_LINES_SQL),
+    "late_traffic_rows": (traffic.late_traffic_rows, traffic_sql.LATE_TRAFFIC_ROWS_SQL),
+    "station_coverage_by_day": (traffic.station_coverage_by_day, traffic_sql.STATION_COVERAGE_BY_DAY_SQL),
 }
 
 

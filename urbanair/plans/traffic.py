@@ -59,8 +59,7 @@ def traffic_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "traffic_raw")
     rows = lookup.assign_station(traffic.classify_raw_traffic(raw), load_sensor_catalog(spark, data_dir))
     ok = F.col("reason").isNull()
-    file_month = to_type(F.regexp_extract("file", r"^([0-9]{2})-([0-9]{4})", 1), "int")
-    file_year = to_type(F.regexp_extract("file", r"^([0-9]{2})-([0-9]{4})", 2), "int")
+    file_month, file_year = _file_month()
     late = (F.month("ts") != file_month) | (F.year("ts") != file_year)
     return (rows.groupBy("file").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -109,3 +108,40 @@ def prepare_traffic_job(spark: SparkSession, data_dir: str, output_dir: str) ->
     traffic.traffic_rejects(raw).write.mode("errorifexists").parquet(f"{output_dir}/rejects")
     return {"readings": sinks.read_lines(spark, f"{output_dir}/readings").count(),
             "rejects": spark.read.parquet(f"{output_dir}/rejects").count()}
+
+
+def _file_month(file_col: str = "file"):
+    """(month, year) named by a monthly file ``MM-YYYY.csv``; null when it names none."""
+    pattern = r"^([0-9]{2})-([0-9]{4})"
+    return (to_type(F.regexp_extract(file_col, pattern, 1), "int"),
+            to_type(F.regexp_extract(file_col, pattern, 2), "int"))
+
+
+def late_traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared readings stored in a monthly file other than their reading month.
+
+    Lists each such reading with its file's month and year, so it can be moved
+    to the file of its own month; counted per file in ``traffic_quality_by_file``.
+    """
+    file_month, file_year = _file_month()
+    return (prepare_traffic(spark, data_dir)
+            .select("file", file_year.alias("file_year"), file_month.alias("file_month"), "identif", "ts",
+                    "date", "station")
+            .where((F.month("date") != F.col("file_month")) | (F.year("date") != F.col("file_year"))))
+
+
+def station_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and day with valid traffic: how many identifiers reported, of its catalog sensors.
+
+    ``reporting`` counts distinct identifiers with a valid reading that day,
+    ``sensors`` the distinct catalog sensor ids assigned to the station, and
+    ``share`` their ratio; a low share flags a day total built from few sensors.
+    """
+    catalog = load_sensor_catalog(spark, data_dir)
+    sensors = (catalog.where(F.col("station").isNotNull()).groupBy("station")
+               .agg(F.count_distinct("id").alias("sensors")))
+    reporting = (daily.valid_traffic(prepared_traffic(read_table(spark, data_dir, "traffic_raw"), catalog))
+                 .groupBy("station", "date").agg(F.count_distinct("identif").alias("reporting")))
+    return (reporting.join(sensors, "station", "left")
+            .select("station", "date", "reporting", F.coalesce("sensors", F.lit(0)).cast("bigint").alias("sensors"),
+                    (F.col("reporting") / F.col("sensors")).alias("share")))

@@ -112,3 +112,21 @@ WRITE_TRAFFIC_FILES_LEGACY_SQL = TRAFFIC_CTES + "SELECT file, " + _LINE.format(
 
 PUBLISH_TRAFFIC_LINES_SQL = TRAFFIC_CTES + "SELECT CAST(NULL AS VARCHAR) AS key, " + _LINE.format(
     year="CAST(year AS VARCHAR)", station="coalesce(station, '')") + " || chr(10) AS value FROM prepared"
+
+LATE_TRAFFIC_ROWS_SQL = TRAFFIC_CTES + r"""
+SELECT file, TRY_CAST(substr(file, 4, 4) AS INTEGER) AS file_year, TRY_CAST(substr(file, 1, 2) AS INTEGER) AS file_month,
+       identif, ts, date, station
+FROM prepared
+WHERE regexp_matches(file, '^[0-9]{2}-[0-9]{4}')
+  AND (month(date) <> TRY_CAST(substr(file, 1, 2) AS INTEGER) OR year(date) <> TRY_CAST(substr(file, 4, 4) AS INTEGER))
+"""
+
+STATION_COVERAGE_BY_DAY_SQL = TRAFFIC_CTES + r""",
+sensors AS (SELECT station, count(DISTINCT id) AS sensors FROM catalog WHERE station IS NOT NULL GROUP BY station),
+reporting AS (
+  SELECT station, date, count(DISTINCT identif) AS reporting FROM prepared
+  WHERE error = 'N' AND station IS NOT NULL GROUP BY station, date
+)
+SELECT r.station, r.date, r.reporting, coalesce(s.sensors, 0) AS sensors, r.reporting / s.sensors AS share
+FROM reporting r LEFT JOIN sensors s USING (station)
+"""
