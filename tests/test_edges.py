@@ -99,7 +99,7 @@ def test_day_with_only_faulty_traffic_has_no_joined_row(spark):
     assert daily.join_daily(air_days, daily.daily_traffic(readings)).count() == 0
 
 
-def test_utm_and_haversine_reference_points(spark):
+def test_utm_and_haversine_known_points(spark):
     df = spark.createDataFrame([(438599.042006, 4471016.47)], "x double, y double")
     row = with_wgs84(df, "x", "y").select(
         "lat", "lon", haversine_km(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0)).alias("km")).first()

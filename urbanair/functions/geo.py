@@ -17,7 +17,7 @@ WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
 UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
-UTM_ZONE = 30  # Madrid; central meridian 3 degrees west
+UTM_ZONE = 30  # zone 30N: central meridian 3 degrees west
 
 
 def decimal_comma(text: Column) -> Column:

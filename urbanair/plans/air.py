@@ -66,7 +66,7 @@ def load_legacy_air(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_air_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original decoding: valid cells renumbered as days, values truncated."""
+    """The decoding of earlier stored files: valid cells renumbered as days, values truncated."""
     return load_legacy_air(spark, data_dir).select(*LEGACY_COLUMNS)
 
 
@@ -118,7 +118,7 @@ def write_air_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def write_air_files_legacy(spark: SparkSession, data_dir: str,
                            output_dir: str | None = None) -> DataFrame:
-    """The same files in the original stored format."""
+    """The same files in the format of earlier stored files."""
     return write_air_files(spark, data_dir, output_dir, legacy=True)
 
 

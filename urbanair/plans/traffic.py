@@ -90,7 +90,7 @@ def write_traffic_files(spark: SparkSession, data_dir: str, output_dir: str | No
 
 def write_traffic_files_legacy(spark: SparkSession, data_dir: str,
                                output_dir: str | None = None) -> DataFrame:
-    """The same files in the original stored format (two-digit year, ``None`` station)."""
+    """The same files in the format of earlier stored files (two-digit year, ``None`` station)."""
     return write_traffic_files(spark, data_dir, output_dir, legacy=True)
 
 

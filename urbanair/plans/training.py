@@ -16,7 +16,7 @@ from urbanair.sources import sinks
 from urbanair.sources.tables import read_table
 from urbanair.sources.traffic import read_traffic_lines
 
-# The station the original analysis was written for.
+# Station analysed when no stations are given.
 DEFAULT_STATIONS = ("28079004",)
 
 
@@ -96,7 +96,7 @@ def score_all_training_days(spark: SparkSession, data_dir: str,
 def fit_pollution_gd(spark: SparkSession, data_dir: str,
                      stations: Sequence[str] = DEFAULT_STATIONS, iterations: int = 10,
                      step: float = 1e-7, tolerance: float = 0.001) -> DataFrame:
-    """The original fixed-step gradient descent without intercept."""
+    """The fixed-step gradient descent without intercept used for earlier models."""
     examples = _examples(spark, data_dir, stations).cache()
     (w1, w2), steps, mse = model.fit_gradient_descent(examples, iterations, step, tolerance)
     return spark.createDataFrame([(w1, w2, steps, mse)],

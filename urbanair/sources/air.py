@@ -76,7 +76,7 @@ AIR_FILE_SCHEMAS = {
 def read_air_files(spark: SparkSession, paths: str | list[str], layout: str = "full") -> DataFrame:
     """Prepared headerless pipe air files, typed; also the SQL view ``air``.
 
-    Station codes stay text. Two-digit years (the original stored form) are
+    Station codes stay text. Two-digit years (the earlier stored form) are
     read as written.
     """
     air = (spark.read.schema(AIR_FILE_SCHEMAS[layout]).option("sep", "|").option("header", False)
