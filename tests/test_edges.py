@@ -1,4 +1,4 @@
-"""Edge cases on small invented rows."""
+"""Edge cases on small rows made up for these tests (ids, codes and values are invented)."""
 
 from __future__ import annotations
 

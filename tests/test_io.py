@@ -1,4 +1,4 @@
-"""Readers and writers round-trip through real files."""
+"""Readers and writers round-trip through real files; hand-written file contents are made up."""
 
 from __future__ import annotations
 

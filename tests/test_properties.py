@@ -1,4 +1,4 @@
-"""Properties over generated inputs."""
+"""Properties over generated inputs; every message and catalog row is made up for the test."""
 
 from __future__ import annotations
 
