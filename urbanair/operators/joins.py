@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task. Beyond it the
-# join shuffles both sides and adaptive execution splits skewed partitions.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest dimension, in rows, that is shipped whole to every executor: the
+# dimensions here are narrow (a key, a code, a name: under 64 bytes a row), so
+# this keeps a broadcast under about 64 MB. Beyond it the join shuffles both
+# sides and adaptive execution splits the partitions of hot keys.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
