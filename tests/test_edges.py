@@ -131,6 +131,9 @@ def test_nearest_station_matches_brute_force(spark):
     st_df = spark.createDataFrame(stations, "station string, lat double, lon double")
     pt_df = spark.createDataFrame(points, "lat double, lon double")
     got = {(r.lat, r.lon): (r.km, r.station) for r in geo.nearest_station(pt_df, st_df).collect()}
+    shuffled = {(r.lat, r.lon): (r.km, r.station)
+                for r in geo.nearest_station(pt_df, st_df, max_broadcast_rows=0).collect()}
+    assert shuffled == got
     want = _brute_nearest(points, stations)
     assert set(got) == set(want)
     for p, (km, code) in want.items():
@@ -152,6 +155,9 @@ def test_catalog_lookup_order(spark):
     assert got["1001"] == ("28079004", 1)
     assert got["001001"] == ("28079008", 2)  # one 0 before the controller code 01001
     assert got["0001001"] == (None, None)     # never two zeros
+    shuffled = {r.identif: (r.station, r["pass"]) for r in
+                lookup.assign_station(ids, catalog, with_pass=True, max_broadcast_rows=0).collect()}
+    assert shuffled == got
     assert got["1003"] == (None, None)      # the catalog value is padded, never the reading
     assert got["0900"] == ("28079004", 2)
     assert got["00900"] == ("28079004", 2)

@@ -80,7 +80,8 @@ def _first_cell_km(station_count: int, ranges: list[float]) -> float:
 
 
 def nearest_station(points: DataFrame, stations: DataFrame,
-                    base_cell_km: float | None = None, growth: float = CELL_GROWTH) -> DataFrame:
+                    base_cell_km: float | None = None, growth: float = CELL_GROWTH,
+                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """For each distinct (lat, lon) of ``points``: nearest station code and km.
 
     Ties go to the lowest code; there is no distance cap. ``stations`` has
@@ -102,7 +103,7 @@ def nearest_station(points: DataFrame, stations: DataFrame,
     # and their spread (the first cube size).
     stats = st.agg(F.count(F.lit(1)).alias("n"),
                    *[(F.max(c) - F.min(c)).alias(f"r{c}") for c in ("sx", "sy", "sz")]).first()
-    broadcast_keys = stats["n"] * len(_NEIGHBOURS) <= MAX_BROADCAST_ROWS
+    broadcast_keys = stats["n"] * len(_NEIGHBOURS) <= max_broadcast_rows
     if base_cell_km is None:
         base_cell_km = _first_cell_km(stats["n"], [stats["rsx"], stats["rsy"], stats["rsz"]])
     offsets = _neighbour_offsets()
