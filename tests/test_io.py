@@ -101,3 +101,16 @@ def test_prepared_files_read_as_tables(spark, tiny, tmp_path):
     (tmp_path / "short" / "a.txt").write_text("Ozone|North Square|28079004|2013|07|15|42\n")
     (row,) = read_air_files(spark, str(tmp_path / "short"), layout="short").collect()
     assert row.station == "28079004" and row.year == 2013 and float(row.value) == 42.0
+
+
+def test_pipeline_stages_agree_with_the_queries(spark, tiny, tmp_path):
+    import pytest
+    from urbanair.plans import pipeline, training
+    from urbanair.sources.tables import read_table
+    out = pipeline.run_pipeline(spark, tiny, str(tmp_path / "run"))
+    assert out["readings"] + out["traffic_rejects"] == read_table(spark, tiny, "traffic_raw").count()
+    fitted, mse, n = training.fit_pollution_model(spark, tiny)
+    assert out["days"] == n and out["mse"] == pytest.approx(mse, rel=1e-9)
+    assert out["model"].w_class == pytest.approx(fitted.w_class, rel=1e-9, abs=1e-12)
+    scored = training.score_traffic(spark, tiny, model_path=str(tmp_path / "run" / "model"))
+    assert rows_of_spark(scored) == rows_of_spark(training.score_traffic(spark, tiny, fitted=out["model"]))

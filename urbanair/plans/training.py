@@ -120,11 +120,14 @@ def default_model(spark: SparkSession, data_dir: str) -> LinearModel:
 
 
 def score_traffic(spark: SparkSession, data_dir: str, stations: Sequence[str] | None = None,
-                  fitted: LinearModel | None = None) -> DataFrame:
+                  fitted: LinearModel | None = None, model_path: str | None = None) -> DataFrame:
     """Predicted pollution for each station-day of the traffic topic.
 
-    Without a model, the one trained on the same folder's tables is used.
+    The model is ``fitted``, else the coefficient table at ``model_path``, else
+    the one trained on the same folder's tables.
     """
+    if fitted is None and model_path is not None:
+        fitted = model.load_model(spark, model_path)
     fitted = fitted or default_model(spark, data_dir)
     days = daily_feed_traffic(read_table(spark, data_dir, "traffic_feed"), stations)
     return model.score_days(days, fitted)
