@@ -125,3 +125,16 @@ def test_watermark_drops_nothing_on_time(spark, tiny, tmp_path):
                                                 fitted=MODEL)
     want = training.score_traffic(spark, tiny, fitted=MODEL)
     assert rows_of_spark(got) == rows_of_spark(want)
+
+
+def test_compacted_table_keeps_latest_rows(spark, tmp_path):
+    from urbanair.streaming.upsert import compact, upsert_writer
+    table, target = str(tmp_path / "table"), str(tmp_path / "compacted")
+    write = upsert_writer(table)
+    schema = "station string, date string, intensity bigint"
+    write(spark.createDataFrame([("a", "d1", 1), ("b", "d1", 5)], schema), 0)
+    write(spark.createDataFrame([("a", "d1", 3)], schema), 1)
+    compact(spark, table, ["station", "date"], target)
+    want = {("a", "d1", 3), ("b", "d1", 5)}
+    assert {tuple(r) for r in read_upserted(spark, target, ["station", "date"]).collect()} == want
+    assert {tuple(r) for r in read_upserted(spark, table, ["station", "date"]).collect()} == want

@@ -4,8 +4,9 @@ The nearest-station search never pairs every sensor with every station. Stations
 are hashed into cubes of an Earth-centred grid; a sensor meets only the stations
 of its own and the 26 neighbouring cubes. If the best of those is closer than one
 cube edge (as a chord), no station outside can beat or tie it, so the answer is
-exact. Sensors still open move to a grid four times coarser; the last grid has
-cubes wider than the Earth and settles everything.
+exact. The first cube edge is twice the mean station spacing, which settles most
+sensors at once; sensors still open move to a grid four times coarser, and the
+last grid has cubes wider than the Earth, which settles everything.
 """
 
 from __future__ import annotations
