@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urbanair.functions import to_type, try_date
-from urbanair.operators.joins import lookup_join
+from urbanair.operators.joins import table_join
 from urbanair.sources.air import AIR_CELL_WIDTH, AIR_CELLS, AIR_VALUE_WIDTH
 from urbanair.sources.catalogs import pollutant_names, station_names
 
@@ -46,7 +46,7 @@ def name_air_rows(rows: DataFrame, air_stations: DataFrame, pollutants: DataFram
     """Add the station's ``road`` (null if unknown) and pollutant ``product`` (or N/A)."""
     roads = station_names(air_stations).select("station", "road")
     names = pollutant_names(pollutants).select("measurement", "product")
-    named = lookup_join(lookup_join(rows, roads, "station"), names, "measurement")
+    named = table_join(table_join(rows, roads, "station"), names, "measurement")
     return named.withColumn("product", F.coalesce("product", F.lit(UNKNOWN_PRODUCT)))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanair.functions import EARTH_RADIUS_KM, haversine_km, unit_xyz
-from urbanair.operators.joins import MAX_BROADCAST_ROWS, small_side
+from urbanair.operators.joins import MAX_BROADCAST_ROWS, small_side, table_join
 from urbanair.sources.catalogs import NETWORK_AVERAGE_ROAD
 
 # Smallest edge of the first search cube in km, and the growth between levels.
@@ -39,7 +39,7 @@ def locate_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """
     stations = (air_stations.where(F.col("road") != NETWORK_AVERAGE_ROAD)
                 .withColumn("address", F.concat(F.col("road"), F.lit(" "), F.col("city"))))
-    return (stations.join(small_side(gazetteer.select("address", "lat", "lon")), "address")
+    return (table_join(stations, gazetteer.select("address", "lat", "lon"), "address", "inner")
             .select("station", "road", "city", "lat", "lon"))
 
 
@@ -47,7 +47,7 @@ def unlocated_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFra
     """Station addresses the gazetteer cannot place; the network average is never listed."""
     stations = (air_stations.where(F.col("road") != NETWORK_AVERAGE_ROAD)
                 .withColumn("address", F.concat(F.col("road"), F.lit(" "), F.col("city"))))
-    return (stations.join(small_side(gazetteer.select("address")), "address", "left_anti")
+    return (table_join(stations, gazetteer.select("address"), "address", "left_anti")
             .select("station", "road", "city"))
 
 

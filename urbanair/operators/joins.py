@@ -33,9 +33,18 @@ def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, keep: bool = F
 
 def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
                 max_rows: int = MAX_BROADCAST_ROWS, keep: bool = False) -> DataFrame:
-    """Join a fact table to a dimension; the dimension is broadcast if small enough.
+    """Join a fact table to a derived dimension, broadcast if its row count is small enough.
 
     The fact side is never shuffled for a broadcast dimension, so a hot key in the
     facts costs nothing extra.
     """
     return fact.join(small_side(dim, max_rows, keep), on, how)
+
+
+def table_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a fact table to a dimension read (and filtered or grouped) from stored files.
+
+    Spark knows the stored size of such a dimension and broadcasts it only
+    below ``spark.sql.autoBroadcastJoinThreshold``, so no counting job is run.
+    """
+    return fact.join(dim, on, how)
