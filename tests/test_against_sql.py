@@ -61,6 +61,8 @@ CASES = {
     "publish_traffic_lines": (export.publish_traffic_lines, traffic_sql.PUBLISH_TRAFFIC_LINES_SQL),
     "late_traffic_rows": (traffic.late_traffic_rows, traffic_sql.LATE_TRAFFIC_ROWS_SQL),
     "station_coverage_by_day": (traffic.station_coverage_by_day, traffic_sql.STATION_COVERAGE_BY_DAY_SQL),
+    "pollution_by_traffic_class": (training.pollution_by_traffic_class,
+                                   training_sql.POLLUTION_BY_TRAFFIC_CLASS_SQL),
 }
 
 

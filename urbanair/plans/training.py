@@ -52,6 +52,16 @@ def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.training_features(daily_air_traffic(spark, data_dir))
 
 
+def pollution_by_traffic_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and traffic class: days, mean, lowest and highest daily pollution.
+
+    A first look, before any fit, at how pollution moves with the day's traffic.
+    """
+    return (training_features(spark, data_dir).groupBy("station", "intensity_class")
+            .agg(F.count(F.lit(1)).alias("days"), F.avg("label").alias("mean_value_air"),
+                 F.min("label").alias("min_value_air"), F.max("label").alias("max_value_air")))
+
+
 def _examples(spark: SparkSession, data_dir: str, stations: Sequence[str] | None) -> DataFrame:
     return model.training_features(daily_pollution_traffic(spark, data_dir, stations)
                                    if stations is not None else daily_air_traffic(spark, data_dir))

@@ -40,6 +40,12 @@ FROM both_days WHERE station IN ('28079004')
 
 TRAINING_FEATURES_SQL = _DAILY + "SELECT station, date, label, weekday, intensity_class FROM features"
 
+POLLUTION_BY_TRAFFIC_CLASS_SQL = _DAILY + r"""
+SELECT station, intensity_class, count(*) AS days, avg(label) AS mean_value_air,
+       min(label) AS min_value_air, max(label) AS max_value_air
+FROM features GROUP BY station, intensity_class
+"""
+
 # Least squares with intercept from centred moments; a constant feature gets 0.
 _FIT = r"""
 moments AS (
