@@ -64,3 +64,34 @@ def test_results_do_not_depend_on_partitioning(spark, tiny):
     one = traffic.prepared_traffic(raw.coalesce(1), catalog)
     many = traffic.prepared_traffic(raw.repartition(7), catalog)
     assert rows_of_spark(one) == rows_of_spark(many)
+
+
+def test_hot_sensor_through_a_shuffle_join(spark):
+    from pyspark.sql import functions as F
+    from urbanair.operators import daily
+    # Made-up readings: sensor 'HOT' holds a third of all rows.
+    n = 30000
+    facts = (spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT")).otherwise(F.format_string("S%04d", F.col("id") % 997)).alias("identif"),
+        F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 30).cast("int")).alias("date"),
+        (F.col("id") % 50).cast("int").alias("intensity"),
+        F.when(F.col("id") % 11 == 0, "E").otherwise("N").alias("error")))
+    catalog = spark.createDataFrame(
+        [("HOT", "C1", "28079004")] + [(f"S{i:04d}", f"C{i % 9}", f"2807{i % 13:04d}") for i in range(997)],
+        "id string, central_code string, station string")
+    confs = {"spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+             "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    old = {k: spark.conf.get(k) for k in confs}
+    try:
+        for k, v in confs.items():
+            spark.conf.set(k, v)
+        shuffled = daily.daily_traffic(lookup.assign_station(facts, catalog, max_broadcast_rows=0))
+        got = rows_of_spark(shuffled)
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    want = rows_of_spark(daily.daily_traffic(lookup.assign_station(facts, catalog)))
+    assert got == want
+    # 'HOT' rows have ids divisible by 3, so they fall on 10 of the 30 days.
+    assert sum(c for row, c in got.items() if row[0] == "28079004") == 10
