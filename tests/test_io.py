@@ -114,3 +114,9 @@ def test_pipeline_stages_agree_with_the_queries(spark, tiny, tmp_path):
     assert out["model"].w_class == pytest.approx(fitted.w_class, rel=1e-9, abs=1e-12)
     scored = training.score_traffic(spark, tiny, model_path=str(tmp_path / "run" / "model"))
     assert rows_of_spark(scored) == rows_of_spark(training.score_traffic(spark, tiny, fitted=out["model"]))
+
+
+def test_stored_catalog_gives_the_same_readings(spark, tiny, tmp_path):
+    geo.build_sensor_catalog(spark, tiny, str(tmp_path / "catalog"))
+    stored = traffic.prepare_traffic(spark, tiny, catalog_path=str(tmp_path / "catalog"))
+    assert rows_of_spark(stored) == rows_of_spark(traffic.prepare_traffic(spark, tiny))

@@ -9,13 +9,20 @@ from urbanair.functions import to_type
 from urbanair.operators import daily, lookup, render
 from urbanair.plans.geo import load_sensor_catalog
 from urbanair.session import new_job_dir
-from urbanair.sources import sinks, traffic
+from urbanair.sources import catalogs, sinks, traffic
 from urbanair.sources.tables import read_table
 
 PREPARED_COLUMNS = ("identif", "ts", "date", "year", "month", "day", "intensity", "occupation",
                     "load", "type", "velocity", "error", "integration", "station", "file")
 
 
+def sensor_catalog_of(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
+    """The stored catalog at ``catalog_path`` (from ``build_sensor_catalog``), else a fresh one."""
+    if catalog_path is not None:
+        return catalogs.read_sensor_catalog(spark, catalog_path)
+    return load_sensor_catalog(spark, data_dir)
+
+
 def read_raw_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line as a typed row, nothing dropped, with its source file."""
     return traffic.read_raw_traffic(read_table(spark, data_dir, "traffic_raw"))
@@ -32,32 +39,32 @@ def prepared_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup.assign_station(accepted, catalog).select(*PREPARED_COLUMNS)
 
 
-def prepare_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Typed readings with a date and their sensor's air station."""
     return prepared_traffic(read_table(spark, data_dir, "traffic_raw"),
-                            load_sensor_catalog(spark, data_dir))
+                            sensor_catalog_of(spark, data_dir, catalog_path))
 
 
-def assign_station(spark: SparkSession, data_dir: str) -> DataFrame:
+def assign_station(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Station and deciding pass for every distinct cleaned traffic identifier."""
     ids = (traffic.read_raw_traffic(read_table(spark, data_dir, "traffic_raw"))
            .where(F.col("identif") != "").select("identif").distinct())
-    return (lookup.assign_station(ids, load_sensor_catalog(spark, data_dir), with_pass=True)
+    return (lookup.assign_station(ids, sensor_catalog_of(spark, data_dir, catalog_path), with_pass=True)
             .select("identif", "station", F.col("pass").cast("int").alias("pass")))
 
 
-def unmatched_traffic_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_traffic_ids(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Identifiers of prepared readings that match no catalog sensor, with counts."""
-    return (prepare_traffic(spark, data_dir).where(F.col("station").isNull())
+    return (prepare_traffic(spark, data_dir, catalog_path).where(F.col("station").isNull())
             .groupBy("identif")
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count_if(F.col("error") == daily.VALID_ERROR).alias("valid")))
 
 
-def traffic_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def traffic_quality_by_file(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Per source file: lines, rejected, accepted, faulty, unmatched and late counts."""
     raw = read_table(spark, data_dir, "traffic_raw")
-    rows = lookup.assign_station(traffic.classify_raw_traffic(raw), load_sensor_catalog(spark, data_dir))
+    rows = lookup.assign_station(traffic.classify_raw_traffic(raw), sensor_catalog_of(spark, data_dir, catalog_path))
     ok = F.col("reason").isNull()
     file_month, file_year = _file_month()
     late = (F.month("ts") != file_month) | (F.year("ts") != file_year)
@@ -70,9 +77,9 @@ def traffic_quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(ok & F.coalesce(late, F.lit(False))).alias("late")))
 
 
-def daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Valid traffic intensity and reading count per station and day."""
-    return daily.daily_traffic(prepare_traffic(spark, data_dir))
+    return daily.daily_traffic(prepare_traffic(spark, data_dir, catalog_path))
 
 
 def traffic_lines(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
@@ -117,27 +124,28 @@ def _file_month(file_col: str = "file"):
             to_type(F.regexp_extract(file_col, pattern, 2), "int"))
 
 
-def late_traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_traffic_rows(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Prepared readings stored in a monthly file other than their reading month.
 
     Lists each such reading with its file's month and year, so it can be moved
     to the file of its own month; counted per file in ``traffic_quality_by_file``.
     """
     file_month, file_year = _file_month()
-    return (prepare_traffic(spark, data_dir)
+    return (prepare_traffic(spark, data_dir, catalog_path)
             .select("file", file_year.alias("file_year"), file_month.alias("file_month"), "identif", "ts",
                     "date", "station")
             .where((F.month("date") != F.col("file_month")) | (F.year("date") != F.col("file_year"))))
 
 
-def station_coverage_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def station_coverage_by_day(spark: SparkSession, data_dir: str,
+                            catalog_path: str | None = None) -> DataFrame:
     """Per station and day with valid traffic: how many identifiers reported, of its catalog sensors.
 
     ``reporting`` counts distinct identifiers with a valid reading that day,
     ``sensors`` the distinct catalog sensor ids assigned to the station, and
     ``share`` their ratio; a low share flags a day total built from few sensors.
     """
-    catalog = load_sensor_catalog(spark, data_dir)
+    catalog = sensor_catalog_of(spark, data_dir, catalog_path)
     sensors = (catalog.where(F.col("station").isNotNull()).groupBy("station")
                .agg(F.count_distinct("id").alias("sensors")))
     reporting = (daily.valid_traffic(prepared_traffic(read_table(spark, data_dir, "traffic_raw"), catalog))
