@@ -120,3 +120,11 @@ def test_stored_catalog_gives_the_same_readings(spark, tiny, tmp_path):
     geo.build_sensor_catalog(spark, tiny, str(tmp_path / "catalog"))
     stored = traffic.prepare_traffic(spark, tiny, catalog_path=str(tmp_path / "catalog"))
     assert rows_of_spark(stored) == rows_of_spark(traffic.prepare_traffic(spark, tiny))
+
+
+def test_command_line_finds_jobs():
+    import pytest
+    from urbanair.__main__ import find_job
+    assert find_job("prepare_traffic") is traffic.prepare_traffic
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

@@ -138,3 +138,12 @@ def test_compacted_table_keeps_latest_rows(spark, tmp_path):
     want = {("a", "d1", 3), ("b", "d1", 5)}
     assert {tuple(r) for r in read_upserted(spark, target, ["station", "date"]).collect()} == want
     assert {tuple(r) for r in read_upserted(spark, table, ["station", "date"]).collect()} == want
+
+
+def test_json_replay_equals_batch_counts(spark, tiny, tmp_path, inbox):
+    feed = read_table(spark, tiny, "text_feed")
+    feed.coalesce(2).write.json(str(tmp_path / "json_feed"))
+    messages = read_messages(spark, "json", {"maxFilesPerTrigger": "1"}, str(tmp_path / "json_feed"))
+    table = str(tmp_path / "table")
+    jobs.start_running_word_counts(messages, table, str(tmp_path / "ckpt"), DRAIN).awaitTermination()
+    assert rows_of_spark(live.read_word_counts(spark, table)) == rows_of_spark(text.word_counts(feed))
