@@ -250,3 +250,13 @@ def test_rendered_lines_keep_all_fields(spark):
     values = spark.createDataFrame([("42.0000",), ("4.3500",), ("0.0000",), ("120.5000",)], "v string")
     got = [r[0] for r in values.select(render.plain_decimal(F.col("v").cast("decimal(9,4)"))).collect()]
     assert got == ["42", "4.35", "0", "120.5"]
+
+
+def test_collinear_features_get_minimum_norm_weights(spark):
+    # Made-up examples where the class always equals the weekday plus one.
+    rows = [(d % 5, d % 5 + 1, 2.0 + 4.0 * (d % 5)) for d in range(15)]
+    ex = spark.createDataFrame(rows, "weekday int, intensity_class int, label double")
+    fitted, mse, _ = model.fit_ols(ex)
+    # Any split of slope 4 between the two features fits; the minimum-norm one splits it evenly.
+    assert fitted.w_weekday == pytest.approx(2.0) and fitted.w_class == pytest.approx(2.0)
+    assert mse == pytest.approx(0.0, abs=1e-9)

@@ -46,7 +46,8 @@ SELECT station, intensity_class, count(*) AS days, avg(label) AS mean_value_air,
 FROM features GROUP BY station, intensity_class
 """
 
-# Least squares with intercept from centred moments; a constant feature gets 0.
+# Least squares with intercept from centred moments; a constant feature gets 0 and
+# perfectly collinear features get the minimum-norm solution.
 _FIT = r"""
 moments AS (
   SELECT {group} count(*) AS n, avg(weekday) AS m1, avg(intensity_class) AS m2, avg(label) AS my,
@@ -59,9 +60,13 @@ weights AS (
   SELECT *,
     CASE WHEN v1 <= 1e-12 * (1 + m1 * m1) THEN 0
          WHEN v2 <= 1e-12 * (1 + m2 * m2) THEN c1y / v1
+         WHEN v1 * v2 - c12 * c12 <= 1e-12 * (v1 + v2) * (v1 + v2)
+              THEN (v1 * c1y + c12 * c2y) / ((v1 + v2) * (v1 + v2))
          ELSE (v2 * c1y - c12 * c2y) / (v1 * v2 - c12 * c12) END AS w_weekday,
     CASE WHEN v2 <= 1e-12 * (1 + m2 * m2) THEN 0
          WHEN v1 <= 1e-12 * (1 + m1 * m1) THEN c2y / v2
+         WHEN v1 * v2 - c12 * c12 <= 1e-12 * (v1 + v2) * (v1 + v2)
+              THEN (c12 * c1y + v2 * c2y) / ((v1 + v2) * (v1 + v2))
          ELSE (v1 * c2y - c12 * c1y) / (v1 * v2 - c12 * c12) END AS w_class
   FROM moments
 ),
