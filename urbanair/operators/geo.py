@@ -125,7 +125,8 @@ def nearest_station(points: DataFrame, stations: DataFrame,
                        + F.pow(F.col("pz") - F.col("sz"), 2))
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
         best = (pairs.select("lat", "lon", "px", "py", "pz", "station",
-                             F.when(F.col("station").isNotNull(), F.struct(km.alias("km"), "station")).alias("c"),
+                             F.when(F.col("station").isNotNull(),
+                                    F.struct(km.alias("km"), "station")).alias("c"),
                              chord.alias("chord"))
                 .groupBy("lat", "lon", "px", "py", "pz")
                 .agg(F.min("c").alias("b"), F.min("chord").alias("chord")))

@@ -37,7 +37,8 @@ def archive_text_stream(spark: SparkSession, data_dir: str, work_dir: str | None
     work = work_dir or new_job_dir(spark, "text_archive")
     _run(jobs.start_archive(read_stored_feed(spark, data_dir, "text_feed"), f"{work}/archive",
                            f"{work}/checkpoint", DRAIN))
-    return (spark.read.schema(StructType(MESSAGE_SCHEMA.fields + [StructField("ingest_date", DateType())])).parquet(f"{work}/archive")
+    archived = StructType(MESSAGE_SCHEMA.fields + [StructField("ingest_date", DateType())])
+    return (spark.read.schema(archived).parquet(f"{work}/archive")
             .select("offset", "partition", "ts", "key", "value", "ingest_date"))
 
 

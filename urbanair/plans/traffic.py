@@ -64,7 +64,8 @@ def unmatched_traffic_ids(spark: SparkSession, data_dir: str, catalog_path: str
 def traffic_quality_by_file(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Per source file: lines, rejected, accepted, faulty, unmatched and late counts."""
     raw = read_table(spark, data_dir, "traffic_raw")
-    rows = lookup.assign_station(traffic.classify_raw_traffic(raw), sensor_catalog_of(spark, data_dir, catalog_path))
+    catalog = sensor_catalog_of(spark, data_dir, catalog_path)
+    rows = lookup.assign_station(traffic.classify_raw_traffic(raw), catalog)
     ok = F.col("reason").isNull()
     file_month, file_year = _file_month()
     late = (F.month("ts") != file_month) | (F.year("ts") != file_year)
@@ -151,5 +152,6 @@ def station_coverage_by_day(spark: SparkSession, data_dir: str,
     reporting = (daily.valid_traffic(prepared_traffic(read_table(spark, data_dir, "traffic_raw"), catalog))
                  .groupBy("station", "date").agg(F.count_distinct("identif").alias("reporting")))
     return (reporting.join(sensors, "station", "left")
-            .select("station", "date", "reporting", F.coalesce("sensors", F.lit(0)).cast("bigint").alias("sensors"),
+            .select("station", "date", "reporting",
+                    F.coalesce("sensors", F.lit(0)).cast("bigint").alias("sensors"),
                     (F.col("reporting") / F.col("sensors")).alias("share")))
