@@ -147,3 +147,17 @@ def test_json_replay_equals_batch_counts(spark, tiny, tmp_path, inbox):
     table = str(tmp_path / "table")
     jobs.start_running_word_counts(messages, table, str(tmp_path / "ckpt"), DRAIN).awaitTermination()
     assert rows_of_spark(live.read_word_counts(spark, table)) == rows_of_spark(text.word_counts(feed))
+
+
+def test_lateness_limit_drops_old_readings(spark, tiny, tmp_path, inbox):
+    feed = read_table(spark, tiny, "traffic_feed")
+    stage(split_feed(feed, str(tmp_path / "parts"), 6), inbox, 6)
+    table = str(tmp_path / "table")
+    jobs.start_daily_traffic(replay(spark, inbox), table, str(tmp_path / "ckpt"), watermark_days=1,
+                             trigger=DRAIN).awaitTermination()
+    limited = {(r.station, r.date): r.intensity for r in read_upserted(spark, table, ["station", "date"]).collect()}
+    full = {(r.station, r.date): r.intensity for r in training.daily_feed_traffic(feed).collect()}
+    assert set(limited) <= set(full)
+    assert all(v <= full[k] for k, v in limited.items())
+    # The feed holds readings up to 60 days late, so a one-day limit must drop some of them.
+    assert sum(limited.values()) < sum(full.values())
