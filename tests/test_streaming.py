@@ -161,3 +161,14 @@ def test_lateness_limit_drops_old_readings(spark, tiny, tmp_path, inbox):
     assert all(v <= full[k] for k, v in limited.items())
     # The feed holds readings up to 60 days late, so a one-day limit must drop some of them.
     assert sum(limited.values()) < sum(full.values())
+
+
+def test_archive_restart_without_input_writes_nothing(spark, tiny, tmp_path, inbox):
+    feed = read_table(spark, tiny, "text_feed")
+    stage(split_feed(feed, str(tmp_path / "parts"), 2), inbox, 2)
+    folder, ckpt = str(tmp_path / "archive"), str(tmp_path / "ckpt")
+    jobs.start_archive(replay(spark, inbox), folder, ckpt, DRAIN).awaitTermination()
+    files = sorted(str(p) for p in (tmp_path / "archive").rglob("*.parquet"))
+    jobs.start_archive(replay(spark, inbox), folder, ckpt, DRAIN).awaitTermination()
+    assert sorted(str(p) for p in (tmp_path / "archive").rglob("*.parquet")) == files
+    assert spark.read.parquet(folder).count() == feed.count()
