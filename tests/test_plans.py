@@ -27,3 +27,10 @@ def test_folding_is_the_only_python_step(spark, tiny):
     assert p.count("ArrowEvalPython") == 1
     # Tokens are counted (partial aggregation) before the fold.
     assert p.index("ArrowEvalPython") < p.rindex("HashAggregate")
+
+
+def test_nearest_station_pairs_no_cartesian_product(spark, tiny):
+    from urbanair.plans import geo
+    p = plan(geo.nearest_station(spark, tiny))
+    assert "BroadcastHashJoin" in p and "kx" in p  # the grid-cell equi-join is in the plan
+    assert "NestedLoop" not in p and "Cartesian" not in p
