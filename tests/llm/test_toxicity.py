@@ -15,7 +15,7 @@ def test_unseen_misspellings_are_found(spark, documents):
     common = ["".join(rng.choice(list("abcdefghijklmnoprstu"), 6)) for _ in range(300)]
     bad = ["grumbork", "grumborks", "grumborked", "zwackel", "zwackelt"]  # made-up insults
     rows, labels = [], []
-    for number in range(800):
+    for number in range(2000):
         words = rng.choice(common, 60).tolist()
         if toxic := number % 4 == 0:
             words[10], words[40] = rng.choice(bad, 2)
