@@ -50,7 +50,7 @@ CASES = {
                                 training_sql.SCORE_ALL_TRAINING_DAYS_SQL),
     "per_station_models": (training.per_station_models, training_sql.PER_STATION_MODELS_SQL),
     "read_traffic_lines": (feeds.read_traffic_lines, feeds_sql.READ_TRAFFIC_LINES_SQL),
-    "traffic_feed_rejects": (feeds.traffic_feed_rejects, feeds_sql.TRAFFIC_FEED_REJECTS_SQL),
+    "traffic_feed_rejects": (live.traffic_feed_rejects, feeds_sql.TRAFFIC_FEED_REJECTS_SQL),
     "stream_daily_traffic": (live.stream_daily_traffic, feeds_sql.STREAM_DAILY_TRAFFIC_SQL),
     "archive_text_stream": (live.archive_text_stream, feeds_sql.ARCHIVE_TEXT_STREAM_SQL),
     "score_traffic": (training.score_traffic, training_sql.SCORE_TRAFFIC_SQL),

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from urbanair.functions import (ascii_fold, haversine_km, intensity_class, parse_exact_timestamp,
-                                with_wgs84)
+                                unit_xyz, with_wgs84)
 from urbanair.operators import air, daily, geo, lookup, model, render, text
 from urbanair.operators.model import LinearModel
 from urbanair.sources import air as air_source
@@ -54,9 +54,7 @@ def test_decimal_values_and_legacy_truncation(spark):
     assert [float(r.value) for r in rows] == [0.35, 0.4, 1234.0]
     legacy = air.legacy_air_rows(lines, stations, pollutants).orderBy("day").collect()
     assert [r.value for r in legacy] == [35, 4, 234]
-    rendered = legacy_rendered = (air.legacy_air_rows(lines, stations, pollutants)
-                                  .select(render.air_line(legacy=True)).collect())
-    assert rendered == legacy_rendered
+    rendered = air.legacy_air_rows(lines, stations, pollutants).select(render.air_line(legacy=True)).collect()
     assert [r[0].split("|")[-1] for r in rendered] == ["035", "004", "234"]
 
 
@@ -100,11 +98,11 @@ def test_day_with_only_faulty_traffic_has_no_joined_row(spark):
 
 
 def test_utm_and_haversine_known_points(spark):
-    df = spark.createDataFrame([(438599.042006, 4471016.47)], "x double, y double")
+    df = spark.createDataFrame([(500000.0, 4427757.2187)], "x double, y double")
     row = with_wgs84(df, "x", "y").select(
         "lat", "lon", haversine_km(F.lit(0.0), F.lit(0.0), F.lit(1.0), F.lit(0.0)).alias("km")).first()
-    assert row.lat == pytest.approx(40.38748, abs=1e-5)
-    assert row.lon == pytest.approx(-3.72342, abs=1e-5)
+    assert row.lat == pytest.approx(40.0, abs=1e-7)
+    assert row.lon == pytest.approx(-3.0, abs=1e-9)
     assert row.km == pytest.approx(111.19508, abs=1e-5)
 
 
@@ -131,9 +129,6 @@ def test_nearest_station_matches_brute_force(spark):
     st_df = spark.createDataFrame(stations, "station string, lat double, lon double")
     pt_df = spark.createDataFrame(points, "lat double, lon double")
     got = {(r.lat, r.lon): (r.km, r.station) for r in geo.nearest_station(pt_df, st_df).collect()}
-    shuffled = {(r.lat, r.lon): (r.km, r.station)
-                for r in geo.nearest_station(pt_df, st_df, max_broadcast_rows=0).collect()}
-    assert shuffled == got
     want = _brute_nearest(points, stations)
     assert set(got) == set(want)
     for p, (km, code) in want.items():
@@ -143,6 +138,19 @@ def test_nearest_station_matches_brute_force(spark):
     assert got[(stations[3][1], stations[3][2])][1] == stations[3][0]
 
 
+def test_a_distant_station_leaves_the_search_grid_fine(spark):
+    rnd = random.Random(3)
+    stations = [(f"S{i:05d}", 40 + rnd.random() * 0.3, -3.8 + rnd.random() * 0.3) for i in range(3000)]
+    stations.append(("FAR", -33.9, 151.2))
+    sx, sy, sz = unit_xyz(F.col("lat"), F.col("lon"))
+    st_df = spark.createDataFrame(stations, "station string, lat double, lon double")
+    edge = geo._first_cell_km(st_df.select(sx.alias("sx"), sy.alias("sy"), sz.alias("sz")))
+    assert edge < 1.5  # 3000 stations on about 25 km by 33 km: a few in each cube
+    points = [(40.1, -3.7), (40.29, -3.51), (-30.0, 150.0)]
+    got = {(r.lat, r.lon): r.station for r in geo.nearest_station(spark.createDataFrame(points, "lat double, lon double"), st_df).collect()}
+    assert got == {p: code for p, (_, code) in _brute_nearest(points, stations).items()}
+
+
 def test_catalog_lookup_order(spark):
     catalog = spark.createDataFrame(
         [("1001", "0900", "28079004"), ("2002", "01001", "28079008"), ("01003", "0700", "28079008")],
@@ -155,9 +163,6 @@ def test_catalog_lookup_order(spark):
     assert got["1001"] == ("28079004", 1)
     assert got["001001"] == ("28079008", 2)  # one 0 before the controller code 01001
     assert got["0001001"] == (None, None)     # never two zeros
-    shuffled = {r.identif: (r.station, r["pass"]) for r in
-                lookup.assign_station(ids, catalog, with_pass=True, max_broadcast_rows=0).collect()}
-    assert shuffled == got
     assert got["1003"] == (None, None)      # the catalog value is padded, never the reading
     assert got["0900"] == ("28079004", 2)
     assert got["00900"] == ("28079004", 2)
@@ -231,8 +236,8 @@ def test_least_squares_exact_and_constant_feature(spark):
 
 
 def test_score_days(spark):
-    days = spark.createDataFrame([("28079004", "2014-01-14", 5475), ("28079004", "2014-02-14", 120),
-                                  ("28079004", "2014-03-14", 0)], "station string, date string, intensity int")
+    days = spark.createDataFrame([("28079004", "2022-03-01", 4000), ("28079004", "2022-03-04", 150),
+                                  ("28079004", "2022-03-11", 3)], "station string, date string, intensity int")
     days = days.withColumn("date", F.to_date("date"))
     got = model.score_days(days, LinearModel(1.0, 2.0, 3.0)).orderBy("date").collect()
     assert [(r.weekday, r.intensity_class, r.value_air) for r in got] == [

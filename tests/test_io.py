@@ -75,11 +75,16 @@ def test_catalog_files_round_trip(spark, tiny, tmp_path):
 def test_preparation_jobs_account_for_every_line(spark, tiny, tmp_path):
     from urbanair.plans import air
     from urbanair.sources.tables import read_table
-    counts = traffic.prepare_traffic_job(spark, tiny, str(tmp_path / "traffic"))
-    assert counts["readings"] + counts["rejects"] == read_table(spark, tiny, "traffic_raw").count()
-    air_counts = air.prepare_air_job(spark, tiny, str(tmp_path / "air"))
-    assert air_counts["rows"] == air.prepare_air(spark, tiny).count()
-    assert feeds.traffic_feed_rejects(spark, tiny).count() + feeds.read_traffic_lines(spark, tiny).count() \
+    from urbanair.plans import live
+    from urbanair.sources import sinks
+    readings = traffic.prepare_traffic_job(spark, tiny, str(tmp_path / "traffic")).count()
+    assert sinks.read_lines(spark, str(tmp_path / "traffic" / "readings")).count() == readings
+    rejects = spark.read.parquet(str(tmp_path / "traffic" / "rejects")).count()
+    assert rejects and readings + rejects == read_table(spark, tiny, "traffic_raw").count()
+    rows = air.prepare_air_job(spark, tiny, str(tmp_path / "air")).count()
+    assert sinks.read_lines(spark, str(tmp_path / "air" / "air")).count() == rows
+    assert spark.read.parquet(str(tmp_path / "air" / "malformed")).count() == air.malformed_air_lines(spark, tiny).count()
+    assert live.traffic_feed_rejects(spark, tiny).count() + feeds.read_traffic_lines(spark, tiny).count() \
         == read_table(spark, tiny, "traffic_feed").count()
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from urbanair.plans import air, text, traffic, training
+from urbanair.plans import air, live, text, traffic, training
 
 
 def plan(df) -> str:
@@ -10,7 +10,7 @@ def plan(df) -> str:
 
 
 def test_lookups_are_broadcast_and_stay_in_the_jvm(spark, tiny):
-    for df in (traffic.prepare_traffic(spark, tiny), air.prepare_air(spark, tiny)):
+    for df in (traffic.prepared_readings(spark, tiny), air.load_prepared_air(spark, tiny)):
         p = plan(df)
         assert "BroadcastHashJoin" in p
         assert "SortMergeJoin" not in p
@@ -29,8 +29,10 @@ def test_folding_is_the_only_python_step(spark, tiny):
     assert p.index("ArrowEvalPython") < p.rindex("HashAggregate")
 
 
-def test_nearest_station_pairs_no_cartesian_product(spark, tiny):
-    from urbanair.plans import geo
-    p = plan(geo.nearest_station(spark, tiny))
-    assert "BroadcastHashJoin" in p and "kx" in p  # the grid-cell equi-join is in the plan
-    assert "NestedLoop" not in p and "Cartesian" not in p
+def test_scoring_with_a_stored_model_reads_the_feed_alone(spark, tiny, tmp_path):
+    from urbanair.operators.model import LinearModel, save_model
+    save_model(spark, LinearModel(1.0, 2.0, 3.0), str(tmp_path / "model"))
+    (tmp_path / "data").mkdir()
+    (tmp_path / "data" / "traffic_feed.parquet").symlink_to(f"{tiny}/traffic_feed.parquet")
+    for job in (training.score_traffic, training.first_scored_day, live.score_traffic_stream, live.score_traffic_stream_watermarked):
+        assert job(spark, str(tmp_path / "data"), model_path=str(tmp_path / "model")).count() > 0

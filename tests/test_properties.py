@@ -86,7 +86,7 @@ def test_hot_sensor_through_a_shuffle_join(spark):
     try:
         for k, v in confs.items():
             spark.conf.set(k, v)
-        shuffled = daily.daily_traffic(lookup.assign_station(facts, catalog, max_broadcast_rows=0))
+        shuffled = daily.daily_traffic(lookup.assign_station(facts, catalog))
         got = rows_of_spark(shuffled)
     finally:
         for k, v in old.items():

@@ -4,9 +4,10 @@ The nearest-station search never pairs every sensor with every station. Stations
 are hashed into cubes of an Earth-centred grid; a sensor meets only the stations
 of its own and the 26 neighbouring cubes. If the best of those is closer than one
 cube edge (as a chord), no station outside can beat or tie it, so the answer is
-exact. The first cube edge is twice the mean station spacing, which settles most
-sensors at once; sensors still open move to a grid four times coarser, and the
-last grid has cubes wider than the Earth, which settles everything.
+exact. The first cubes are the largest of which none holds more than a few stations,
+so a distant station doesn't make them coarser where most are. Sensors still open
+move to a grid four times coarser, and the last grid has cubes wider than the Earth,
+which settles everything.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urbanair.functions import EARTH_RADIUS_KM, haversine_km, unit_xyz
-from urbanair.operators.joins import MAX_BROADCAST_ROWS, small_side, table_join
+from urbanair.operators.joins import table_join
+from urbanair.session import store_table
 from urbanair.sources.catalogs import NETWORK_AVERAGE_ROAD
 
 # Smallest edge of the first search cube in km, and the growth between levels.
 MIN_CELL_KM = 0.5
 CELL_GROWTH = 4.0
+# Stations that the fullest cube of the first level may hold.
+MAX_CELL_STATIONS = 4
 _NEIGHBOURS = list(itertools.product((-1, 0, 1), repeat=3))
 
 
@@ -54,11 +58,10 @@ def unlocated_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFra
 def station_distances(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """Every (sensor position, station) pair with its haversine distance in km.
 
-    The result is by definition the product of both inputs; the station side is
-    broadcast after a size check.
+    The result is by definition the product of both inputs, so pass the sensors of interest.
     """
     st = stations.select("station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
-    return (positions.crossJoin(small_side(st))
+    return (positions.crossJoin(st)
             .select("id", "lat", "lon", "station",
                     haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon")).alias("km")))
 
@@ -67,46 +70,37 @@ def _cells(cols, size: float) -> list:
     return [F.floor(c / size).cast("long") for c in cols]
 
 
-def _first_cell_km(station_count: int, ranges: list[float]) -> float:
-    """Edge of the first search cube: twice the mean station spacing.
-
-    Stations lie on a surface, so the spacing is the square root of the area
-    they span per station; twice that settles most sensors at the first level
-    while keeping the candidates per sensor near constant as stations grow.
-    """
-    spans = sorted(r or 0.0 for r in ranges)[-2:]
-    area = spans[0] * spans[1]
-    spacing = (area / max(station_count, 1)) ** 0.5
-    return max(MIN_CELL_KM, 2 * spacing)
+def _first_cell_km(stations: DataFrame) -> float:
+    """Edge of the largest cubes, of those tried, with at most ``MAX_CELL_STATIONS`` stations in each."""
+    edges = [MIN_CELL_KM * 2 ** level for level in range(14)]
+    edge = F.explode(F.array(*map(F.lit, edges)))
+    cells = (stations.select("sx", "sy", "sz", edge.alias("edge"))
+             .groupBy("edge", *[F.floor(F.col(c) / F.col("edge")).alias(c) for c in ("sx", "sy", "sz")]).count())
+    fullest = cells.groupBy("edge").agg(F.max("count").alias("most")).filter(F.col("most") <= MAX_CELL_STATIONS)
+    return fullest.agg(F.max("edge")).first()[0] or MIN_CELL_KM
 
 
 def nearest_station(points: DataFrame, stations: DataFrame,
-                    base_cell_km: float | None = None, growth: float = CELL_GROWTH,
-                    max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                    base_cell_km: float | None = None, growth: float = CELL_GROWTH) -> DataFrame:
     """For each distinct (lat, lon) of ``points``: nearest station code and km.
 
     Ties go to the lowest code; there is no distance cap. ``stations`` has
     ``station, lat, lon``. Rows with a null coordinate are ignored. Each grid
     level is one join and one aggregation over the positions still open.
     """
-    # Persist the positions first: the search aggregates by them, and reading
-    # them from the cache keeps the (long) coordinate conversion out of that
-    # generated code. Lost blocks are recomputed from the lineage.
-    pos = (points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-           .select("lat", "lon").persist().distinct())
+    # Stored first: the search aggregates by the positions, and reading them keeps
+    # the (long) coordinate conversion out of that generated code.
+    pos = store_table(points.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
+                      .select("lat", "lon"), "sensor_positions").distinct()
     px, py, pz = unit_xyz(F.col("lat"), F.col("lon"))
     remaining = pos.select("lat", "lon", px.alias("px"), py.alias("py"), pz.alias("pz"))
     sx, sy, sz = unit_xyz(F.col("lat"), F.col("lon"))
     st = (stations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
           .select("station", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"),
                   sx.alias("sx"), sy.alias("sy"), sz.alias("sz")))
-    # One pass over the stations gives their number (the broadcast size check)
-    # and their spread (the first cube size).
-    stats = st.agg(F.count(F.lit(1)).alias("n"),
-                   *[(F.max(c) - F.min(c)).alias(f"r{c}") for c in ("sx", "sy", "sz")]).first()
-    broadcast_keys = stats["n"] * len(_NEIGHBOURS) <= max_broadcast_rows
+    st = store_table(st, "station_positions")
     if base_cell_km is None:
-        base_cell_km = _first_cell_km(stats["n"], [stats["rsx"], stats["rsy"], stats["rsz"]])
+        base_cell_km = _first_cell_km(st)
     offsets = _neighbour_offsets()
 
     found = []
@@ -120,7 +114,7 @@ def nearest_station(points: DataFrame, stations: DataFrame,
                         (cz + F.col("o")[2]).alias("kz")))
         qx, qy, qz = _cells([F.col("px"), F.col("py"), F.col("pz")], size)
         probe = remaining.select("*", qx.alias("kx"), qy.alias("ky"), qz.alias("kz"))
-        pairs = probe.join(F.broadcast(keys) if broadcast_keys else keys, ["kx", "ky", "kz"], "left")
+        pairs = probe.join(keys, ["kx", "ky", "kz"], "left")
         chord = F.sqrt(F.pow(F.col("px") - F.col("sx"), 2) + F.pow(F.col("py") - F.col("sy"), 2)
                        + F.pow(F.col("pz") - F.col("sz"), 2))
         km = haversine_km(F.col("lat"), F.col("lon"), F.col("s_lat"), F.col("s_lon"))
@@ -133,7 +127,7 @@ def nearest_station(points: DataFrame, stations: DataFrame,
         settled_flag = F.lit(True) if last else F.coalesce(F.col("chord") < size * (1 - 1e-9), F.lit(False))
         level = best.withColumn("settled", settled_flag)
         if not last:
-            level = level.persist()
+            level = store_table(level, "nearest_station")
         found.append(level.where("settled").select("lat", "lon", F.col("b.station").alias("station"),
                                                    F.col("b.km").alias("km")))
         if last:

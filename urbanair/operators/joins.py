@@ -1,50 +1,15 @@
-"""Join helpers: broadcast a side only after checking its size."""
+"""Join helpers for dimension tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension, in rows, that is shipped whole to every executor: the
-# dimensions here are narrow (a key, a code, a name: under 64 bytes a row), so
-# this keeps a broadcast under about 64 MB. Beyond it the join shuffles both
-# sides and adaptive execution splits the partitions of hot keys.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def fits_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (counts at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def small_side(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, keep: bool = False) -> DataFrame:
-    """``df`` with a broadcast hint when its size is proven small, else unchanged.
-
-    With ``keep`` the side stays in memory from the count to the broadcast, so
-    an expensive derived dimension (the sensor catalog) is computed once.
-    """
-    side = df.persist() if keep else df
-    if fits_broadcast(side, max_rows):
-        return F.broadcast(side)
-    if keep:
-        side.unpersist()
-    return df
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS, keep: bool = False) -> DataFrame:
-    """Join a fact table to a derived dimension, broadcast if its row count is small enough.
-
-    The fact side is never shuffled for a broadcast dimension, so a hot key in the
-    facts costs nothing extra.
-    """
-    return fact.join(small_side(dim, max_rows, keep), on, how)
 
 
 def table_join(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Join a fact table to a dimension read (and filtered or grouped) from stored files.
 
-    Spark knows the stored size of such a dimension and broadcasts it only
-    below ``spark.sql.autoBroadcastJoinThreshold``, so no counting job is run.
+    Spark knows the stored size of such a dimension. It broadcasts it below
+    ``spark.sql.autoBroadcastJoinThreshold``, so the facts aren't shuffled; beyond
+    it both sides are, and adaptive execution splits the partitions of hot keys.
     """
     return fact.join(dim, on, how)

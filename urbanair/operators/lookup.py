@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from urbanair.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from urbanair.operators.joins import table_join
 
 
 def catalog_keys(catalog: DataFrame) -> DataFrame:
@@ -36,13 +36,12 @@ def catalog_keys(catalog: DataFrame) -> DataFrame:
 
 
 def assign_station(facts: DataFrame, catalog: DataFrame, id_col: str = "identif",
-                   with_pass: bool = False, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   with_pass: bool = False) -> DataFrame:
     """Add ``station`` (and ``pass`` if asked) to rows keyed by ``id_col``; misses stay null.
 
-    The key table is broadcast when it has at most ``max_broadcast_rows`` rows;
-    otherwise both sides are shuffled on the identifier.
+    ``catalog`` should be a stored table, so that Spark knows whether its keys can be broadcast.
     """
     keys = catalog_keys(catalog).withColumnRenamed("key", id_col)
     if not with_pass:
         keys = keys.drop("pass")
-    return lookup_join(facts, keys, id_col, "left", max_broadcast_rows, keep=True)
+    return table_join(facts, keys, id_col)

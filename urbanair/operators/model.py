@@ -97,9 +97,8 @@ def fit_per_group(examples: DataFrame, group_by: Sequence[str], min_rows: int =
     """One least-squares model per group with at least ``min_rows`` examples, plus its mse.
 
     The examples (one row per station-day) are read twice, for the moments and
-    for the residuals, so they are kept in memory between the two.
+    for the residuals, so they should be a stored table.
     """
-    examples = examples.persist()
     coefs = ols_coefficients(examples, group_by).where(F.col("n") >= min_rows)
     scored = examples.join(coefs, list(group_by))
     residual = F.col("label") - (F.col("intercept") + F.col("w_weekday") * F.col("weekday")
@@ -160,3 +159,12 @@ def score_days(days: DataFrame, model: LinearModel) -> DataFrame:
     return days.select("station", "date", F.col("intensity").cast("bigint").alias("intensity"),
                        wd.alias("weekday"), cls.alias("intensity_class"),
                        model.predict(wd, cls).alias("value_air"))
+
+
+def score_with_models(days: DataFrame, models: DataFrame) -> DataFrame:
+    """Daily traffic totals scored with every row of ``models``, a short table of coefficients."""
+    scored = days.select("station", "date", F.col("intensity").cast("bigint").alias("intensity"),
+                         weekday(F.col("date")).alias("weekday"), intensity_class(F.col("intensity")).alias("intensity_class"))
+    value = F.col("intercept") + F.col("w_weekday") * F.col("weekday") + F.col("w_class") * F.col("intensity_class")
+    return scored.crossJoin(models).select("model_id", "station", "date", "intensity", "weekday", "intensity_class",
+                                           value.alias("value_air"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanair.operators import air, daily, render
-from urbanair.session import new_job_dir
+from urbanair.session import new_job_dir, store_table
 from urbanair.sources import catalogs, sinks
 from urbanair.sources import air as air_source
 from urbanair.sources.tables import read_table
@@ -55,8 +55,8 @@ def load_prepared_air(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_air(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid daily value, named by station road and pollutant."""
-    return load_prepared_air(spark, data_dir).select(*PREPARED_COLUMNS)
+    """One row per valid daily value, named by station road and pollutant; files go to a fresh job folder."""
+    return prepare_air_job(spark, data_dir, new_job_dir(spark, "air"))
 
 
 def load_legacy_air(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,12 +122,10 @@ def write_air_files_legacy(spark: SparkSession, data_dir: str,
     return write_air_files(spark, data_dir, output_dir, legacy=True)
 
 
-def prepare_air_job(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
-    """The full preparation: month files of air lines, malformed lines beside them."""
-    raw = read_table(spark, data_dir, "air_raw")
-    rows = prepared_air(raw, read_table(spark, data_dir, "air_stations"),
-                        read_table(spark, data_dir, "pollutants"))
+def prepare_air_job(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """The full preparation: valid daily values, also as month files in ``air/``, and ``malformed/`` lines."""
+    rows = store_table(load_prepared_air(spark, data_dir), "prepared_air")
     sinks.write_lines(rows.select("file", render.air_line().alias("line")), f"{output_dir}/air")
-    air_source.malformed_air_lines(raw).write.mode("errorifexists").parquet(f"{output_dir}/malformed")
-    return {"rows": sinks.read_lines(spark, f"{output_dir}/air").count(),
-            "malformed": spark.read.parquet(f"{output_dir}/malformed").count()}
+    malformed = air_source.malformed_air_lines(read_table(spark, data_dir, "air_raw"))
+    malformed.write.mode("errorifexists").parquet(f"{output_dir}/malformed")
+    return rows.select(*PREPARED_COLUMNS)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urbanair.plans.air import load_prepared_air
-from urbanair.plans.traffic import prepare_traffic, traffic_lines
+from urbanair.plans.traffic import prepared_readings, traffic_lines
 from urbanair.plans.training import DEFAULT_STATIONS, daily_pollution_traffic
 from urbanair.session import new_job_dir
 from urbanair.sources import sinks
@@ -28,7 +28,7 @@ def export_daily_documents(spark: SparkSession, data_dir: str,
         F.col("value_air").cast("double").alias("value_air"), "year", "month", "day",
         "intensity", "station")
     sinks.write_collection(docs, target, fmt)
-    return (sinks.read_collection(spark, target, fmt)
+    return (sinks.read_collection(spark, target, fmt, schema=docs.schema)
             .select("station", "year", "month", "day", "value_air", "intensity"))
 
 
@@ -39,7 +39,7 @@ def export_fact_documents(spark: SparkSession, data_dir: str, folder: str | None
     Returns each collection's name and the number of documents read back.
     """
     base = folder or new_job_dir(spark, "fact_documents")
-    sinks.write_collection(prepare_traffic(spark, data_dir).withColumn("ts", F.col("ts").cast("string")),
+    sinks.write_collection(prepared_readings(spark, data_dir).withColumn("ts", F.col("ts").cast("string")),
                            f"{base}/traffic", fmt)
     sinks.write_collection(load_prepared_air(spark, data_dir).select(*AIR_SHORT_FIELDS)
                            .withColumn("value", F.col("value").cast("double")), f"{base}/air", fmt)

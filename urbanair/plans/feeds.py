@@ -11,8 +11,3 @@ from urbanair.sources.tables import read_table
 def read_traffic_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Well-formed readings of the traffic topic, re-sent messages included."""
     return traffic.read_traffic_lines(read_table(spark, data_dir, "traffic_feed"))
-
-
-def traffic_feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Traffic messages that are not well-formed readings, with the reason."""
-    return traffic.traffic_feed_rejects(read_table(spark, data_dir, "traffic_feed"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from urbanair.functions import with_wgs84
 from urbanair.operators import geo
+from urbanair.session import new_job_dir, store_table
 from urbanair.sources import catalogs
 from urbanair.sources.tables import read_table
 
@@ -49,7 +50,7 @@ def station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each positioned sensor: the nearest located station and its distance."""
-    positions = sensor_positions(spark, data_dir)
+    positions = store_table(sensor_positions(spark, data_dir), "sensor_positions")  # one value of each degree for both sides
     best = geo.nearest_station(positions, locate_stations(spark, data_dir))
     return positions.join(best, ["lat", "lon"]).select("id", "lat", "lon", "station", "km")
 
@@ -66,27 +67,28 @@ def sensor_catalog(sensor_points: DataFrame, air_stations: DataFrame,
     Records without a position keep a null station and km.
     """
     trimmed = sensor_points.select(*[F.trim(c).alias(c) for c in sensor_points.columns]).distinct()
-    records = catalogs.read_sensor_points(trimmed)
+    records = store_table(catalogs.read_sensor_points(trimmed), "sensor_points")  # one value of each degree for both sides
     best = geo.nearest_station(records, geo.locate_stations(air_stations, gazetteer))
     return (records.join(best, ["lat", "lon"], "left")
             .select("id", "element_type", "central_code", "location", "lat", "lon", "station", "km"))
 
 
 def load_sensor_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_catalog(read_table(spark, data_dir, "sensor_points"),
-                          read_table(spark, data_dir, "air_stations"),
-                          read_table(spark, data_dir, "gazetteer"))
+    """The catalog of the folder's sensors, computed once and stored for the jobs that use it."""
+    catalog = sensor_catalog(read_table(spark, data_dir, "sensor_points"),
+                             read_table(spark, data_dir, "air_stations"),
+                             read_table(spark, data_dir, "gazetteer"))
+    return store_table(catalog, "sensor_catalog")
 
 
 def build_sensor_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Assign every sensor record to its nearest located station.
 
-    With ``output_dir`` the catalog is also written there as headerless pipe
-    files, the form the traffic preparation reads.
+    The catalog is also written as headerless pipe files, the form the traffic
+    preparation reads, to ``output_dir`` or a fresh job folder.
     """
     catalog = load_sensor_catalog(spark, data_dir)
-    if output_dir is not None:
-        write_sensor_catalog(catalog, output_dir)
+    write_sensor_catalog(catalog, output_dir or new_job_dir(spark, "sensor_catalog_files"))
     return catalog
 
 

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from urbanair.operators.model import LinearModel
-from urbanair.plans.training import default_model
+from urbanair.plans.training import stored_model
 from urbanair.session import new_job_dir
+from urbanair.sources.tables import read_table
 from urbanair.streaming import jobs
 from urbanair.streaming.sources import MESSAGE_SCHEMA, read_stored_feed
 from urbanair.streaming.upsert import read_upserted
@@ -75,13 +76,14 @@ def stream_daily_traffic(spark: SparkSession, data_dir: str, work_dir: str | Non
 
 def score_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          stations: Sequence[str] | None = None, fitted: LinearModel | None = None,
-                         watermark_days: int | None = None) -> DataFrame:
+                         watermark_days: int | None = None, model_path: str | None = None) -> DataFrame:
     """Score the traffic topic live: daily totals and predicted pollution, upserted.
 
     Malformed messages go to ``rejects/`` beside the scores and never stop the
-    stream. Without a model, the one trained on the folder's tables is used.
+    stream. The model is ``fitted``, else the coefficient table at ``model_path``,
+    else the one trained on the folder's tables.
     """
-    fitted = fitted or default_model(spark, data_dir)
+    fitted = fitted or stored_model(spark, data_dir, model_path)
     work = work_dir or new_job_dir(spark, "score_stream")
     messages = read_stored_feed(spark, data_dir, "traffic_feed")
     scores = jobs.start_scoring(messages, fitted, f"{work}/table", f"{work}/checkpoint",
@@ -95,9 +97,34 @@ def score_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | Non
 def score_traffic_stream_watermarked(spark: SparkSession, data_dir: str,
                                      work_dir: str | None = None, watermark_days: int = 7,
                                      stations: Sequence[str] | None = None,
-                                     fitted: LinearModel | None = None) -> DataFrame:
+                                     fitted: LinearModel | None = None,
+                                     model_path: str | None = None) -> DataFrame:
     """Live scoring that drops state (and later readings) older than ``watermark_days``."""
-    return score_traffic_stream(spark, data_dir, work_dir, stations, fitted, watermark_days)
+    return score_traffic_stream(spark, data_dir, work_dir, stations, fitted, watermark_days, model_path)
+
+
+def score_traffic_stream_saved_model(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                                     stations: Sequence[str] | None = None) -> DataFrame:
+    """Score the traffic topic live with each model of the ``saved_models`` table; nothing is trained.
+
+    Malformed messages go to ``rejects/`` beside the scores.
+    """
+    work = work_dir or new_job_dir(spark, "saved_model_stream")
+    messages = read_stored_feed(spark, data_dir, "traffic_feed")
+    scores = jobs.start_model_scoring(messages, read_table(spark, data_dir, "saved_models"), f"{work}/table",
+                                      f"{work}/checkpoint", stations, DRAIN)
+    rejects = jobs.start_rejects(messages, f"{work}/rejects", f"{work}/rejects_checkpoint", DRAIN)
+    _run(scores)
+    _run(rejects)
+    return read_upserted(spark, f"{work}/table", ["model_id", "station", "date"]).select("model_id", *SCORE_COLUMNS)
+
+
+def traffic_feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Quarantine the traffic topic's malformed messages with the reason, and read them back."""
+    work = work_dir or new_job_dir(spark, "feed_rejects")
+    _run(jobs.start_rejects(read_stored_feed(spark, data_dir, "traffic_feed"), f"{work}/rejects",
+                            f"{work}/rejects_checkpoint", DRAIN))
+    return spark.read.schema("offset long, value string, reason string").parquet(f"{work}/rejects")
 
 
 def preview_traffic_feed(spark: SparkSession, data_dir: str, work_dir: str | None = None,

@@ -21,6 +21,7 @@ from urbanair.plans.air import prepared_air
 from urbanair.plans.geo import sensor_catalog, write_sensor_catalog
 from urbanair.plans.traffic import prepared_traffic
 from urbanair.plans.training import DEFAULT_STATIONS
+from urbanair.session import store_table
 from urbanair.sources import air as air_source
 from urbanair.sources import catalogs, sinks
 from urbanair.sources import traffic as traffic_source
@@ -54,9 +55,9 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
     air_days = daily.daily_air(daily.for_stations(
         stored_air.withColumn("date", try_date(F.col("year"), F.col("month"), F.col("day"))), stations))
     traffic_days = daily.daily_traffic(daily.for_stations(stored_traffic, stations))
-    days = daily.join_daily(air_days, traffic_days).select(
+    days = store_table(daily.join_daily(air_days, traffic_days).select(
         "station", "date", F.year("date").alias("year"), F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"), "value_air", "intensity").persist()
+        F.dayofmonth("date").alias("day"), "value_air", "intensity"), "daily_pollution")
     sinks.write_collection(days.withColumn("value_air", F.col("value_air").cast("double"))
                            .drop("date"), f"{out_dir}/daily")
     fitted, mse, n = model.fit_ols(model.training_features(days))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from urbanair.functions import to_type
 from urbanair.operators import daily, lookup, render
 from urbanair.plans.geo import load_sensor_catalog
-from urbanair.session import new_job_dir
+from urbanair.session import new_job_dir, store_table
 from urbanair.sources import catalogs, sinks, traffic
 from urbanair.sources.tables import read_table
 
@@ -28,9 +28,12 @@ def read_raw_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.read_raw_traffic(read_table(spark, data_dir, "traffic_raw"))
 
 
-def traffic_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw lines that cannot become readings, with the first failing check."""
-    return traffic.traffic_rejects(read_table(spark, data_dir, "traffic_raw"))
+def traffic_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the raw lines that cannot become readings, with the first failing check, and read them back."""
+    folder = output_dir or new_job_dir(spark, "traffic_rejects")
+    rejects = traffic.traffic_rejects(read_table(spark, data_dir, "traffic_raw"))
+    rejects.write.mode("errorifexists").parquet(folder)
+    return spark.read.schema(rejects.schema).parquet(folder)
 
 
 def prepared_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ def prepared_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     return lookup.assign_station(accepted, catalog).select(*PREPARED_COLUMNS)
 
 
-def prepare_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
+def prepared_readings(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Typed readings with a date and their sensor's air station."""
     return prepared_traffic(read_table(spark, data_dir, "traffic_raw"),
                             sensor_catalog_of(spark, data_dir, catalog_path))
@@ -54,11 +57,15 @@ def assign_station(spark: SparkSession, data_dir: str, catalog_path: str | None
 
 
 def unmatched_traffic_ids(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
-    """Identifiers of prepared readings that match no catalog sensor, with counts."""
-    return (prepare_traffic(spark, data_dir, catalog_path).where(F.col("station").isNull())
-            .groupBy("identif")
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_if(F.col("error") == daily.VALID_ERROR).alias("valid")))
+    """Identifiers of accepted readings that match no catalog sensor, with counts.
+
+    Readings are counted per identifier before the lookup, so a busy sensor is one row in it.
+    """
+    counts = (traffic.accepted_traffic(read_table(spark, data_dir, "traffic_raw")).groupBy("identif")
+              .agg(F.count(F.lit(1)).alias("readings"),
+                   F.count_if(F.col("error") == daily.VALID_ERROR).alias("valid")))
+    return (lookup.assign_station(counts, sensor_catalog_of(spark, data_dir, catalog_path))
+            .where(F.col("station").isNull()).select("identif", "readings", "valid"))
 
 
 def traffic_quality_by_file(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
@@ -80,12 +87,12 @@ def traffic_quality_by_file(spark: SparkSession, data_dir: str, catalog_path: st
 
 def daily_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Valid traffic intensity and reading count per station and day."""
-    return daily.daily_traffic(prepare_traffic(spark, data_dir, catalog_path))
+    return daily.daily_traffic(prepared_readings(spark, data_dir, catalog_path))
 
 
 def traffic_lines(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """``file, line``: each prepared reading as a 12-field pipe line."""
-    return prepare_traffic(spark, data_dir).select("file", render.traffic_line(legacy).alias("line"))
+    return prepared_readings(spark, data_dir).select("file", render.traffic_line(legacy).alias("line"))
 
 
 def write_traffic_files(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -102,20 +109,22 @@ def write_traffic_files_legacy(spark: SparkSession, data_dir: str,
     return write_traffic_files(spark, data_dir, output_dir, legacy=True)
 
 
-def prepare_traffic_job(spark: SparkSession, data_dir: str, output_dir: str) -> dict[str, int]:
-    """The full preparation: readings as month files, rejects beside them.
+def prepare_traffic_job(spark: SparkSession, data_dir: str, output_dir: str,
+                        catalog_path: str | None = None) -> DataFrame:
+    """The full preparation: typed readings, also as month files, and rejects beside them.
 
-    Writes ``readings/`` (pipe lines per source month) and ``rejects/``
-    (Parquet) under ``output_dir``; returns both row counts, whose sum is the
-    number of raw lines.
+    Writes ``readings/`` (pipe lines per source month) and ``rejects/`` (Parquet)
+    under ``output_dir``. Every raw line is in exactly one of them.
     """
-    raw = read_table(spark, data_dir, "traffic_raw")
-    readings = prepared_traffic(raw, load_sensor_catalog(spark, data_dir))
-    sinks.write_lines(readings.select("file", render.traffic_line().alias("line")),
-                      f"{output_dir}/readings")
-    traffic.traffic_rejects(raw).write.mode("errorifexists").parquet(f"{output_dir}/rejects")
-    return {"readings": sinks.read_lines(spark, f"{output_dir}/readings").count(),
-            "rejects": spark.read.parquet(f"{output_dir}/rejects").count()}
+    readings = store_table(prepared_readings(spark, data_dir, catalog_path), "prepared_traffic")
+    sinks.write_lines(readings.select("file", render.traffic_line().alias("line")), f"{output_dir}/readings")
+    traffic_rejects(spark, data_dir, f"{output_dir}/rejects")
+    return readings
+
+
+def prepare_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
+    """Typed readings with a date and their sensor's air station; files and rejects go to a fresh job folder."""
+    return prepare_traffic_job(spark, data_dir, new_job_dir(spark, "traffic"), catalog_path)
 
 
 def _file_month(file_col: str = "file"):
@@ -132,7 +141,7 @@ def late_traffic_rows(spark: SparkSession, data_dir: str, catalog_path: str | No
     to the file of its own month; counted per file in ``traffic_quality_by_file``.
     """
     file_month, file_year = _file_month()
-    return (prepare_traffic(spark, data_dir, catalog_path)
+    return (prepared_readings(spark, data_dir, catalog_path)
             .select("file", file_year.alias("file_year"), file_month.alias("file_month"), "identif", "ts",
                     "date", "station")
             .where((F.month("date") != F.col("file_month")) | (F.year("date") != F.col("file_year"))))

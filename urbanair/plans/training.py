@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from urbanair.operators import daily, model
 from urbanair.operators.model import LinearModel
 from urbanair.plans.air import load_prepared_air
-from urbanair.plans.traffic import prepare_traffic
-from urbanair.session import new_job_dir
+from urbanair.plans.traffic import prepared_readings
+from urbanair.session import new_job_dir, store_table
 from urbanair.sources import sinks
 from urbanair.sources.tables import read_table
 from urbanair.sources.traffic import read_traffic_lines
@@ -24,7 +24,7 @@ def _daily_join(spark: SparkSession, data_dir: str, stations: Sequence[str] | No
                 by_pollutant: bool = False) -> DataFrame:
     air_days = daily.daily_air(daily.for_stations(load_prepared_air(spark, data_dir), stations),
                                by_pollutant)
-    traffic_days = daily.daily_traffic(daily.for_stations(prepare_traffic(spark, data_dir), stations))
+    traffic_days = daily.daily_traffic(daily.for_stations(prepared_readings(spark, data_dir), stations))
     return daily.join_daily(air_days, traffic_days)
 
 
@@ -70,7 +70,7 @@ def _examples(spark: SparkSession, data_dir: str, stations: Sequence[str] | None
 def fit_pollution_model(spark: SparkSession, data_dir: str,
                         stations: Sequence[str] = DEFAULT_STATIONS) -> tuple[LinearModel, float, int]:
     """Least squares of daily pollution on weekday and class: (model, mse, n)."""
-    return model.fit_ols(_examples(spark, data_dir, stations).cache())
+    return model.fit_ols(store_table(_examples(spark, data_dir, stations), "examples"))
 
 
 def train_pollution_model(spark: SparkSession, data_dir: str,
@@ -83,7 +83,7 @@ def train_pollution_model(spark: SparkSession, data_dir: str,
     (``model/``), then reloads the coefficients as scoring does.
     """
     folder = output_dir or new_job_dir(spark, "pollution_model")
-    days = daily_pollution_traffic(spark, data_dir, stations).cache()
+    days = store_table(daily_pollution_traffic(spark, data_dir, stations), "daily_pollution")
     sinks.write_collection(days.withColumn("value_air", F.col("value_air").cast("double")),
                            f"{folder}/daily")
     fitted, mse, n = model.fit_ols(model.training_features(days))
@@ -97,7 +97,7 @@ def train_pollution_model(spark: SparkSession, data_dir: str,
 def score_all_training_days(spark: SparkSession, data_dir: str,
                             stations: Sequence[str] = DEFAULT_STATIONS) -> DataFrame:
     """The training days scored by their own model: label, prediction, residual."""
-    examples = _examples(spark, data_dir, stations).cache()
+    examples = store_table(_examples(spark, data_dir, stations), "examples")
     fitted, _, _ = model.fit_ols(examples)
     return model.score_examples(examples, fitted).select("station", "date", "label", "prediction",
                                                          "residual")
@@ -107,7 +107,7 @@ def fit_pollution_gd(spark: SparkSession, data_dir: str,
                      stations: Sequence[str] = DEFAULT_STATIONS, iterations: int = 10,
                      step: float = 1e-7, tolerance: float = 0.001) -> DataFrame:
     """The fixed-step gradient descent without intercept used for earlier models."""
-    examples = _examples(spark, data_dir, stations).cache()
+    examples = store_table(_examples(spark, data_dir, stations), "examples")
     (w1, w2), steps, mse = model.fit_gradient_descent(examples, iterations, step, tolerance)
     return spark.createDataFrame([(w1, w2, steps, mse)],
                                  "w_weekday double, w_class double, steps int, mse double")
@@ -115,7 +115,7 @@ def fit_pollution_gd(spark: SparkSession, data_dir: str,
 
 def per_station_models(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
     """One least-squares model per station with at least ``min_rows`` training days."""
-    return model.fit_per_group(training_features(spark, data_dir), ["station"], min_rows)
+    return model.fit_per_group(store_table(training_features(spark, data_dir), "examples"), ["station"], min_rows)
 
 
 def daily_feed_traffic(messages: DataFrame, stations: Sequence[str] | None = None) -> DataFrame:
@@ -129,6 +129,18 @@ def default_model(spark: SparkSession, data_dir: str) -> LinearModel:
     return fit_pollution_model(spark, data_dir)[0]
 
 
+def stored_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> LinearModel:
+    """The coefficient table at ``model_path``, else the default model; only that one reads any history."""
+    return default_model(spark, data_dir) if model_path is None else model.load_model(spark, model_path)
+
+
+def score_traffic_saved_model(spark: SparkSession, data_dir: str,
+                              stations: Sequence[str] | None = None) -> DataFrame:
+    """The traffic topic's station-days scored with each model of the ``saved_models`` table."""
+    days = daily_feed_traffic(read_table(spark, data_dir, "traffic_feed"), stations)
+    return model.score_with_models(days, read_table(spark, data_dir, "saved_models"))
+
+
 def score_traffic(spark: SparkSession, data_dir: str, stations: Sequence[str] | None = None,
                   fitted: LinearModel | None = None, model_path: str | None = None) -> DataFrame:
     """Predicted pollution for each station-day of the traffic topic.
@@ -136,15 +148,13 @@ def score_traffic(spark: SparkSession, data_dir: str, stations: Sequence[str] |
     The model is ``fitted``, else the coefficient table at ``model_path``, else
     the one trained on the same folder's tables.
     """
-    if fitted is None and model_path is not None:
-        fitted = model.load_model(spark, model_path)
-    fitted = fitted or default_model(spark, data_dir)
+    fitted = fitted or stored_model(spark, data_dir, model_path)
     days = daily_feed_traffic(read_table(spark, data_dir, "traffic_feed"), stations)
     return model.score_days(days, fitted)
 
 
 def first_scored_day(spark: SparkSession, data_dir: str, n: int = 1,
                      stations: Sequence[str] | None = None,
-                     fitted: LinearModel | None = None) -> DataFrame:
+                     fitted: LinearModel | None = None, model_path: str | None = None) -> DataFrame:
     """The first ``n`` scored station-days by date, then station."""
-    return score_traffic(spark, data_dir, stations, fitted).orderBy("date", "station").limit(n)
+    return score_traffic(spark, data_dir, stations, fitted, model_path).orderBy("date", "station").limit(n)

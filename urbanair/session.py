@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution (coalescing, skew-join
 # splitting, runtime broadcast), UTC wall clock, and ANSI casts.
@@ -48,3 +48,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder for one run of a job, below the shared folder."""
     return f"{shared_dir(spark)}/urbanair/{name}/{uuid.uuid4().hex}"
+
+
+def store_table(table: DataFrame, name: str) -> DataFrame:
+    """Write ``table`` to a fresh job folder and read it back.
+
+    Later steps start from the files: they don't repeat earlier work, don't depend
+    on executors that may be lost, and always reflect the inputs of their own run.
+    """
+    path = new_job_dir(table.sparkSession, name)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

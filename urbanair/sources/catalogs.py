@@ -53,10 +53,11 @@ def read_sensor_catalog(spark: SparkSession, path: str) -> DataFrame:
             .option("sep", "|").option("header", False).csv(path))
 
 
-def read_stations_file(spark: SparkSession, path: str) -> DataFrame:
-    """Pipe station file: code, road, note (and city when present)."""
-    return (spark.read.schema("station string, road string, note string, city string")
-            .option("sep", "|").option("header", False).csv(path))
+def read_stations_file(spark: SparkSession, path: str, city: str | None = None) -> DataFrame:
+    """Pipe station file: code, road, note and city; for a file without cities, the caller gives its ``city``."""
+    stations = (spark.read.schema("station string, road string, note string, city string")
+                .option("sep", "|").option("header", False).csv(path))
+    return stations if city is None else stations.withColumn("city", F.lit(city))
 
 
 def read_pollutants_file(spark: SparkSession, path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Format used for document collections when no connector is configured:
 # one JSON document per line.
@@ -39,9 +40,10 @@ def write_collection(df: DataFrame, target: str, fmt: str = DEFAULT_COLLECTION_F
 
 
 def read_collection(spark: SparkSession, target: str, fmt: str = DEFAULT_COLLECTION_FORMAT,
-                    options: dict[str, str] | None = None) -> DataFrame:
-    """Scan a whole collection with an inferred schema."""
-    return spark.read.format(fmt).options(**(options or {})).load(target)
+                    options: dict[str, str] | None = None, schema: str | StructType | None = None) -> DataFrame:
+    """Scan a whole collection with ``schema``, else an inferred one, which an empty collection doesn't have."""
+    reader = spark.read.format(fmt).options(**(options or {}))
+    return (reader.schema(schema) if schema is not None else reader).load(target)
 
 
 def read_json(spark: SparkSession, path: str) -> DataFrame:
