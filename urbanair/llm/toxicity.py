@@ -139,7 +139,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.nd
 def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     """Probability of label 1 for each text, from its whole length."""
     odds = np.full(len(texts), model.bias)
-    for first, part in chunks(texts, 16 << 20):
+    for first, part in chunks(texts):
         words, codes, rows = distinct_words(part)
         if len(codes):
             buckets, owners = word_grams(words)
@@ -175,12 +175,12 @@ def train(documents: DataFrame, labels: DataFrame, training_docs: int = TRAINING
                     ["toxic", "buckets", "shares"])
 
     found = (chosen.select("text", "toxic").mapInArrow(features, "toxic int, buckets binary, shares binary")
-             .toArrow().combine_chunks())
-    buckets = [np.frombuffer(x.as_py(), "<i4") for x in found["buckets"]]
-    shares = [np.frombuffer(x.as_py(), "<f4") for x in found["shares"]]
-    rows = np.repeat(np.arange(len(buckets)), [len(x) for x in buckets])
-    return fit(rows, np.concatenate([np.zeros(0, np.int32), *buckets]), np.concatenate([np.zeros(0, np.float32), *shares]),
-               found["toxic"].to_numpy(), (toxic + 0.5) / (total + 1))
+             .toArrow())
+    packed = [found[name].combine_chunks() for name in ("buckets", "shares")]
+    sizes = pc.binary_length(packed[0]).to_numpy() // 4
+    buckets, shares = (np.frombuffer(column.buffers()[2] or b"", kind, int(sizes.sum())) for column, kind in zip(packed, ("<i4", "<f4")))
+    rows = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+    return fit(rows, buckets, shares, found["toxic"].to_numpy(), (toxic + 0.5) / (total + 1))
 
 
 def toxicity_score(text: Column, model: ToxicityModel) -> Column:
