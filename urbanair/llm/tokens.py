@@ -54,8 +54,8 @@ class TextEncoder:
         cuts = np.searchsorted(ends, np.arange(_JOINED_BYTES, ends[-1] + _JOINED_BYTES, _JOINED_BYTES), side="left") + 1
         cuts = np.unique(np.concatenate(([0], np.minimum(cuts, len(led)))))
         joined = ["".join(led[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
-        ids = np.concatenate([np.array(e.ids, np.int32)
-                              for e in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        encode = self.tokenizer.encode_batch_fast  # one text at a time: its results take much memory
+        ids = np.concatenate([np.array(encode([text], add_special_tokens=False)[0].ids, np.int32) for text in joined])
         token_ends = np.cumsum(self.width[ids])
         last = np.searchsorted(token_ends, ends)
         if not np.array_equal(token_ends[last], ends):
@@ -93,6 +93,7 @@ class TextEncoder:
                 whole = self.tokenizer.encode(part[row].as_py(), add_special_tokens=False)
                 rows[row] = np.array(whole.ids, np.int32)
             found += rows
+        pa.default_memory_pool().release_unused()
         return found
 
 

@@ -24,6 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, functions as F
 
 from urbanair.llm.batches import chunks, spans
+from urbanair.llm.tokens import text_encoder
 
 # Labelled documents of each class that training reads at most.
 TRAINING_DOCS = 2500
@@ -187,6 +188,7 @@ def toxicity_score(text: Column, model: ToxicityModel) -> Column:
     """Column of scores from 0 to 1."""
 
     def score(texts: pa.Array) -> pa.Array:
+        text_encoder.cache_clear()  # workers live on between jobs: free what tokenizing has kept
         return pa.array(score_texts(texts, model))
 
     return F.arrow_udf(score, "double")(text)
