@@ -14,6 +14,8 @@ from urbanair.session import new_job_dir
 from urbanair.sources import sinks
 from urbanair.sources.traffic import read_traffic_lines
 
+# A daily document as it is read back; an empty collection has no fields to infer.
+DAILY_SCHEMA = "value_air double, year bigint, month bigint, day bigint, intensity bigint, station string"
 # Fields of an air document in the short form.
 AIR_SHORT_FIELDS = ("product", "road", "station", "year", "month", "day", "value")
 
@@ -28,7 +30,7 @@ def export_daily_documents(spark: SparkSession, data_dir: str,
         F.col("value_air").cast("double").alias("value_air"), "year", "month", "day",
         "intensity", "station")
     sinks.write_collection(docs, target, fmt)
-    return (sinks.read_collection(spark, target, fmt, schema=docs.schema)
+    return (sinks.read_collection(spark, target, fmt, schema=DAILY_SCHEMA)
             .select("station", "year", "month", "day", "value_air", "intensity"))
 
 
