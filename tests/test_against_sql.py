@@ -63,6 +63,8 @@ CASES = {
     "station_coverage_by_day": (traffic.station_coverage_by_day, traffic_sql.STATION_COVERAGE_BY_DAY_SQL),
     "pollution_by_traffic_class": (training.pollution_by_traffic_class,
                                    training_sql.POLLUTION_BY_TRAFFIC_CLASS_SQL),
+    "holdout_model_error": (training.holdout_model_error, training_sql.HOLDOUT_MODEL_ERROR_SQL),
+    "refresh_daily_traffic": (live.refresh_daily_traffic, feeds_sql.REFRESH_DAILY_TRAFFIC_SQL),
 }
 
 

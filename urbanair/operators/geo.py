@@ -47,6 +47,13 @@ def locate_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
             .select("station", "road", "city", "lat", "lon"))
 
 
+def place_stations(stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
+    """Every row of ``stations`` with its address's position; null where the gazetteer has none, and for the network average."""
+    address = F.when(F.col("road") != NETWORK_AVERAGE_ROAD, F.concat(F.col("road"), F.lit(" "), F.col("city")))
+    return (table_join(stations.withColumn("address", address), gazetteer.select("address", "lat", "lon"), "address")
+            .select("station", "road", "city", "lat", "lon"))
+
+
 def unlocated_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Station addresses the gazetteer cannot place; the network average is never listed."""
     stations = (air_stations.where(F.col("road") != NETWORK_AVERAGE_ROAD)

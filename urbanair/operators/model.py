@@ -47,7 +47,7 @@ def _is_constant(var: Column, mean: Column) -> Column:
 def ols_coefficients(examples: DataFrame, group_by: Sequence[str] = ()) -> DataFrame:
     """Least squares with intercept of ``label`` on weekday and class, per group.
 
-    Returns ``*group_by, intercept, w_weekday, w_class, n``. A constant feature
+    Returns ``*group_by, intercept, w_weekday, w_class, n, mean_label``. A constant feature
     gets weight 0; perfectly collinear features get the minimum-norm solution.
     """
     x1, x2, y = F.col("weekday").cast("double"), F.col("intensity_class").cast("double"), F.col("label")
@@ -70,7 +70,7 @@ def ols_coefficients(examples: DataFrame, group_by: Sequence[str] = ()) -> DataF
     return (moments.withColumns({"w_weekday": w1, "w_class": w2})
             .withColumn("intercept", F.col("my") - F.col("w_weekday") * F.col("m1")
                         - F.col("w_class") * F.col("m2"))
-            .select(*group_by, "intercept", "w_weekday", "w_class", "n"))
+            .select(*group_by, "intercept", "w_weekday", "w_class", "n", F.col("my").alias("mean_label")))
 
 
 def score_examples(examples: DataFrame, model: LinearModel) -> DataFrame:
@@ -108,6 +108,23 @@ def fit_per_group(examples: DataFrame, group_by: Sequence[str], min_rows: int =
                                                   "mse", "n")
 
 
+def holdout_error(examples: DataFrame, cut: str, group_by: Sequence[str] = ("station",)) -> DataFrame:
+    """Per group, the error on rows from ``cut`` on of a model fitted on the rows before it.
+
+    Returns ``*group_by, train_days, test_days, mse_test, mse_mean`` for groups with rows on both
+    sides; ``mse_mean`` is the error of always guessing the earlier rows' mean label. The examples
+    are read twice, so they should be a stored table.
+    """
+    cut_day = F.to_date(F.lit(cut))
+    coefs = ols_coefficients(examples.where(F.col("date") < cut_day), group_by)
+    later = examples.where(F.col("date") >= cut_day).join(coefs, list(group_by))
+    predicted = (F.col("intercept") + F.col("w_weekday") * F.col("weekday")
+                 + F.col("w_class") * F.col("intensity_class"))
+    return later.groupBy(*group_by).agg(F.first("n").alias("train_days"), F.count(F.lit(1)).alias("test_days"),
+                                        F.avg(F.pow(F.col("label") - predicted, 2)).alias("mse_test"),
+                                        F.avg(F.pow(F.col("label") - F.col("mean_label"), 2)).alias("mse_mean"))
+
+
 def fit_gradient_descent(examples: DataFrame, iterations: int = 10, step: float = 1e-7,
                          tolerance: float = 0.001) -> tuple[tuple[float, float], int, float]:
     """Fixed-step gradient descent without intercept, from w = 0.

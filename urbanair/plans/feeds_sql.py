@@ -1,5 +1,7 @@
 """DuckDB statements of the traffic topic readers, used to test them."""
 
+from urbanair.plans.traffic_sql import TRAFFIC_CTES
+
 FEED_CTES = r"""
 m AS (
   SELECT "offset", value, string_split(regexp_replace(value, '\r?\n$', ''), '|') AS p
@@ -43,6 +45,18 @@ FROM u WHERE reason IS NULL AND p[10] = 'N' AND p[12] <> '' AND p[12] <> 'None'
 GROUP BY p[12], date
 """
 
+# Daily totals of the monthly files and of the topic, added up.
+REFRESH_DAILY_TRAFFIC_SQL = TRAFFIC_CTES + "," + FEED_CTES + r""",
+both_sources AS (
+  SELECT station, date, intensity FROM prepared WHERE error = 'N' AND station IS NOT NULL
+  UNION ALL
+  SELECT p[12], date, intensity
+  FROM u WHERE reason IS NULL AND p[10] = 'N' AND p[12] <> '' AND p[12] <> 'None'
+)
+SELECT station, date, CAST(sum(intensity) AS BIGINT) AS intensity, count(*) AS readings
+FROM both_sources GROUP BY station, date
+"""
+
 ARCHIVE_TEXT_STREAM_SQL = r"""
 SELECT "offset", "partition", ts, key, value, CAST(ts AS DATE) AS ingest_date FROM text_feed
 """

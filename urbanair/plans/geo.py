@@ -18,6 +18,20 @@ def locate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
                                read_table(spark, data_dir, "gazetteer"))
 
 
+def locate_station_lists(spark: SparkSession, folder: str, cities: DataFrame, gazetteer: DataFrame,
+                         report_dir: str | None = None) -> DataFrame:
+    """Load each city's own station list (see ``read_station_lists``) and place its stations.
+
+    Stations at an unknown address keep a null position; they are also reported as
+    Parquet in ``report_dir`` (a fresh job folder by default), without the network average.
+    """
+    placed = geo.place_stations(catalogs.read_station_lists(spark, folder, cities), gazetteer)
+    unplaced = placed.where(F.col("lat").isNull() & (F.col("road") != catalogs.NETWORK_AVERAGE_ROAD))
+    (unplaced.select("station", "road", "city").write.mode("errorifexists")
+     .parquet(report_dir or new_job_dir(spark, "unlocated_stations")))
+    return placed
+
+
 def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station addresses the gazetteer cannot place, to be fixed by hand."""
     return geo.unlocated_stations(read_table(spark, data_dir, "air_stations"),

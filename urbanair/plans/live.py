@@ -15,13 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
+from urbanair.operators import text
 from urbanair.operators.model import LinearModel
+from urbanair.plans.traffic import daily_traffic
 from urbanair.plans.training import stored_model
 from urbanair.session import new_job_dir
 from urbanair.sources.tables import read_table
 from urbanair.streaming import jobs
 from urbanair.streaming.sources import MESSAGE_SCHEMA, read_stored_feed
 from urbanair.streaming.upsert import read_upserted
+from urbanair.streaming.versions import SummedTable, add_up
 
 DRAIN = {"availableNow": True}
 SCORE_COLUMNS = ("station", "date", "intensity", "weekday", "intensity_class", "value_air")
@@ -57,6 +60,29 @@ def running_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None
     return read_word_counts(spark, f"{work}/table")
 
 
+def serve_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None,
+                      cutoff: str = "2025-03-01") -> DataFrame:
+    """Word counts recounted from the archive before ``cutoff``, plus live counts from that date on.
+
+    Every message is archived first. The serving table stores one row per word with both
+    parts and their sum; each ``cutoff`` has a table of its own, and all share the archive.
+    """
+    work = work_dir or new_job_dir(spark, "served_word_counts")
+    first_live_day = F.to_date(F.lit(cutoff))
+    archived = archive_text_stream(spark, data_dir, work).where(F.col("ingest_date") < first_live_day)
+    table = SummedTable(f"{work}/served_from_{cutoff}/table", ["word"])
+    messages = read_stored_feed(spark, data_dir, "text_feed").where(F.to_date("ts") >= first_live_day)
+    _run(jobs.start_live_word_counts(messages, table, f"{work}/served_from_{cutoff}/checkpoint", DRAIN))
+    served = text.word_counts(archived).select("word", F.col("count").alias("batch_count"),
+                                               F.lit(0).cast("bigint").alias("live_count"), "count")
+    if table.exists(spark):
+        live = table.read(spark).where("live_count > 0").select("word", F.col("live_count").alias("count"))
+        served = add_up(served.unionByName(jobs.live_word_counts(live)), ["word"])
+    table.replace(served)
+    table.finish(spark)
+    return table.read(spark).select("word", "batch_count", "live_count", "count")
+
+
 def batch_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Word counts of each micro-batch of the text topic: ``batch_id, word, count``."""
     work = work_dir or new_job_dir(spark, "batch_word_counts")
@@ -74,6 +100,21 @@ def stream_daily_traffic(spark: SparkSession, data_dir: str, work_dir: str | Non
     return read_upserted(spark, f"{work}/table", ["station", "date"])
 
 
+def refresh_daily_traffic(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The monthly files' daily traffic totals, brought up to date with the readings of the topic.
+
+    The files are summed when the stored table is first made; later runs with the same
+    ``work_dir`` only add new messages, each to its own reading date however late it is.
+    """
+    work = work_dir or new_job_dir(spark, "refreshed_daily_traffic")
+    table = SummedTable(f"{work}/table", ["station", "date"])
+    if not table.exists(spark):
+        table.replace(daily_traffic(spark, data_dir))
+    _run(jobs.start_daily_refresh(read_stored_feed(spark, data_dir, "traffic_feed"), table, f"{work}/checkpoint", DRAIN))
+    table.finish(spark)
+    return table.read(spark).select("station", "date", "intensity", "readings")
+
+
 def score_traffic_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None,
                          stations: Sequence[str] | None = None, fitted: LinearModel | None = None,
                          watermark_days: int | None = None, model_path: str | None = None) -> DataFrame:

@@ -13,14 +13,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
-from urbanair.functions import try_date
-from urbanair.operators import daily, model, render
+from urbanair.operators import model, render
 from urbanair.plans.air import prepared_air
 from urbanair.plans.geo import sensor_catalog, write_sensor_catalog
 from urbanair.plans.traffic import prepared_traffic
-from urbanair.plans.training import DEFAULT_STATIONS
+from urbanair.plans.training import DEFAULT_STATIONS, stored_days, write_daily_documents
 from urbanair.session import store_table
 from urbanair.sources import air as air_source
 from urbanair.sources import catalogs, sinks
@@ -52,14 +50,8 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str,
 
     stored_traffic = traffic_source.read_traffic_files(spark, f"{out_dir}/traffic")
     stored_air = air_source.read_air_files(spark, f"{out_dir}/air")
-    air_days = daily.daily_air(daily.for_stations(
-        stored_air.withColumn("date", try_date(F.col("year"), F.col("month"), F.col("day"))), stations))
-    traffic_days = daily.daily_traffic(daily.for_stations(stored_traffic, stations))
-    days = store_table(daily.join_daily(air_days, traffic_days).select(
-        "station", "date", F.year("date").alias("year"), F.month("date").alias("month"),
-        F.dayofmonth("date").alias("day"), "value_air", "intensity"), "daily_pollution")
-    sinks.write_collection(days.withColumn("value_air", F.col("value_air").cast("double"))
-                           .drop("date"), f"{out_dir}/daily")
+    days = store_table(stored_days(spark, f"{out_dir}/air", f"{out_dir}/traffic", stations), "daily_pollution")
+    write_daily_documents(days, f"{out_dir}/daily")
     fitted, mse, n = model.fit_ols(model.training_features(days))
     model.save_model(spark, fitted, f"{out_dir}/model")
     return {

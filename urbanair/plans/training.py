@@ -7,14 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from urbanair.functions import try_date
 from urbanair.operators import daily, model
 from urbanair.operators.model import LinearModel
-from urbanair.plans.air import load_prepared_air
-from urbanair.plans.traffic import prepared_readings
+from urbanair.plans.air import load_prepared_air, write_air_files_legacy
+from urbanair.plans.traffic import prepared_readings, write_traffic_files_legacy
 from urbanair.session import new_job_dir, store_table
 from urbanair.sources import sinks
+from urbanair.sources.air import read_air_files
 from urbanair.sources.tables import read_table
-from urbanair.sources.traffic import read_traffic_lines
+from urbanair.sources.traffic import read_traffic_files, read_traffic_lines
 
 # Station analysed when no stations are given.
 DEFAULT_STATIONS = ("28079004",)
@@ -113,6 +115,53 @@ def fit_pollution_gd(spark: SparkSession, data_dir: str,
                                  "w_weekday double, w_class double, steps int, mse double")
 
 
+def stored_days(spark: SparkSession, air_path: str, traffic_path: str, stations: Sequence[str] | None) -> DataFrame:
+    """Daily pollution and valid traffic from stored month files, of this or the earlier line format.
+
+    Air days that don't exist, such as 30 February, have no date and match nothing.
+    """
+    air = (daily.for_stations(read_air_files(spark, air_path), stations)
+           .withColumn("date", try_date(F.col("year"), F.col("month"), F.col("day"))))
+    traffic_days = daily.daily_traffic(daily.for_stations(read_traffic_files(spark, traffic_path), stations))
+    return daily.join_daily(daily.daily_air(air), traffic_days).select(
+        "station", "date", F.year("date").alias("year"), F.month("date").alias("month"),
+        F.dayofmonth("date").alias("day"), "value_air", "intensity")
+
+
+def write_daily_documents(days: DataFrame, target: str) -> None:
+    """The daily table as one document per row, its pollution total as a double."""
+    sinks.write_collection(days.withColumn("value_air", F.col("value_air").cast("double")).drop("date"), target)
+
+
+def train_from_files(spark: SparkSession, air_path: str, traffic_path: str, output_dir: str,
+                     stations: Sequence[str] = DEFAULT_STATIONS) -> DataFrame:
+    """The gradient-descent fit on stored fact files: weights, steps, mse and example count.
+
+    Writes the daily table as documents (``daily/``) and the coefficients (``model/``) into ``output_dir``.
+    """
+    days = store_table(stored_days(spark, air_path, traffic_path, stations), "daily_pollution")
+    write_daily_documents(days, f"{output_dir}/daily")
+    examples = model.training_features(days)
+    (w1, w2), steps, mse = model.fit_gradient_descent(examples)
+    model.save_model(spark, LinearModel(0.0, w1, w2), f"{output_dir}/model")
+    return spark.createDataFrame([(w1, w2, steps, mse, examples.count())],
+                                 "w_weekday double, w_class double, steps int, mse double, n bigint")
+
+
+def train_from_stored_files(spark: SparkSession, data_dir: str, stations: Sequence[str] = DEFAULT_STATIONS,
+                            output_dir: str | None = None) -> DataFrame:
+    """Store both fact tables in the earlier line format (two-digit years), then train from those files."""
+    folder = output_dir or new_job_dir(spark, "stored_training")
+    write_air_files_legacy(spark, data_dir, f"{folder}/air")
+    write_traffic_files_legacy(spark, data_dir, f"{folder}/traffic")
+    return train_from_files(spark, f"{folder}/air", f"{folder}/traffic", folder, stations)
+
+
+def holdout_model_error(spark: SparkSession, data_dir: str, cut: str = "2024-07-01") -> DataFrame:
+    """Per station, how well a model of the days before ``cut`` predicts later ones, next to guessing the mean."""
+    return model.holdout_error(store_table(training_features(spark, data_dir), "examples"), cut)
+
+
 def per_station_models(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
     """One least-squares model per station with at least ``min_rows`` training days."""
     return model.fit_per_group(store_table(training_features(spark, data_dir), "examples"), ["station"], min_rows)

@@ -105,6 +105,18 @@ WHERE m.n >= 5
 GROUP BY m.station, m.intercept, m.w_weekday, m.w_class, m.n
 """
 
+# The fit of each station's days before July 2024, judged on its later days.
+HOLDOUT_MODEL_ERROR_SQL = _DAILY + r""",
+examples AS (SELECT * FROM features WHERE date < DATE '2024-07-01'),
+""" + _FIT.format(group="station,", group_by="GROUP BY station") + r"""
+SELECT m.station, m.n AS train_days, count(*) AS test_days,
+       avg(pow(e.label - (m.intercept + m.w_weekday * e.weekday + m.w_class * e.intensity_class), 2)) AS mse_test,
+       avg(pow(e.label - m.my, 2)) AS mse_mean
+FROM model m JOIN features e USING (station)
+WHERE e.date >= DATE '2024-07-01'
+GROUP BY m.station, m.n
+"""
+
 # Feed traffic per station and day, scored with the model fitted on station 28079004.
 _SCORED = _DAILY + r""",
 examples AS (SELECT * FROM features WHERE station IN ('28079004')),

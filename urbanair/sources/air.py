@@ -76,10 +76,10 @@ AIR_FILE_SCHEMAS = {
 def read_air_files(spark: SparkSession, paths: str | list[str], layout: str = "full") -> DataFrame:
     """Prepared headerless pipe air files, typed; also the SQL view ``air``.
 
-    Station codes stay text. Years below 100 (the earlier stored form) get 2000 added.
+    Station codes stay text, and quotes are part of a field. Years below 100 (the earlier stored form) get 2000 added.
     """
     air = (spark.read.schema(AIR_FILE_SCHEMAS[layout]).option("sep", "|").option("header", False)
-           .option("mode", "PERMISSIVE").csv(paths)
+           .option("quote", "").option("mode", "PERMISSIVE").csv(paths)
            .withColumn("year", F.when(F.col("year") < 100, F.col("year") + 2000).otherwise(F.col("year"))))
     air.createOrReplaceTempView("air")
     return air

@@ -60,6 +60,17 @@ def read_stations_file(spark: SparkSession, path: str, city: str | None = None)
     return stations if city is None else stations.withColumn("city", F.lit(city))
 
 
+def read_station_lists(spark: SparkSession, folder: str, cities: DataFrame) -> DataFrame:
+    """``station, road, city`` of many lists whose lines (code, road, note) don't name the city.
+
+    Each list is a folder ``list=<name>`` below ``folder``; ``cities`` gives the ``city`` of each ``list``.
+    """
+    fields = F.split("line", r"\|", -1)
+    lines = spark.read.schema("line string, list string").text(folder)
+    return (lines.join(cities, "list")
+            .select(F.get(fields, F.lit(0)).alias("station"), F.get(fields, F.lit(1)).alias("road"), "city"))
+
+
 def read_pollutants_file(spark: SparkSession, path: str) -> DataFrame:
     """Pipe pollutant file: code, name, unit; further fields are ignored."""
     return (spark.read.schema("measurement int, product string, unit string")
