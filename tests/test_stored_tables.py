@@ -11,6 +11,7 @@ from compare import rows_of_spark
 from urbanair.operators import model, text
 from urbanair.plans import geo, live, traffic, training
 from urbanair.sources.tables import read_table
+from urbanair.streaming.upsert import read_upserted, upsert_writer
 from urbanair.streaming.versions import SummedTable, complete_folders
 
 SUMS = "word string, count bigint"
@@ -52,6 +53,21 @@ def test_superseded_versions_go(spark, tmp_path):
     assert [tuple(r) for r in table.read(spark).collect()] == [("a", 6)]
 
 
+def test_upserts_read_few_folders_after_many_batches(spark, tmp_path):
+    folder, schema = str(tmp_path / "table"), "word string, count bigint"
+    want = {}
+    for first, last in ((0, 11), (10, 20)):  # the second run replays the last batch of the first
+        write = upsert_writer(folder, keys=["word"], snapshot_every=4)
+        for batch in range(first, last):
+            rows = {f"w{batch % 3}": batch, "all": batch}
+            write(spark.createDataFrame(list(rows.items()), schema), batch)
+            want |= rows
+            assert {tuple(r) for r in read_upserted(spark, folder, ["word"]).collect()} == set(want.items())
+    # The last batch made a snapshot, which alone is read; batches covered by two snapshots are gone.
+    assert len({os.path.dirname(f) for f in read_upserted(spark, folder, ["word"]).inputFiles()}) == 1
+    assert not {11, 12, 13, 14} & {int(n.split("=")[1]) for n in complete_folders(spark, folder)}
+
+
 def test_served_word_counts_across_a_restart(spark, tiny, tmp_path):
     arrive = growing_tables(spark, tiny, tmp_path / "tables", "text_feed", 2)
     feed, work = read_table(spark, tiny, "text_feed"), str(tmp_path / "work")
