@@ -40,4 +40,5 @@ def test_odd_texts_and_missing_classes_have_scores(spark, documents):
 def test_shares_of_a_text_add_up(documents):
     rows, buckets, shares = toxicity.text_features(pa.array([text or "" for text in ODD_TEXTS]))
     sums = np.bincount(rows, shares, len(ODD_TEXTS))
-    assert np.allclose(sums[[4, 5, 6, 15]], 1) and sums[1] == 0
+    words = np.array([len((text or "").split()) for text in ODD_TEXTS])
+    assert np.allclose(sums[[4, 5, 6, 15]], (words / (words + toxicity.NEUTRAL_WORDS))[[4, 5, 6, 15]]) and sums[1] == 0

@@ -1,7 +1,7 @@
 """Toxicity scores from a bag of subwords.
 
 A word is the mean of the vectors of its character n-grams, a document is the
-mean of its words, and a linear softmax on that mean gives the two classes.
+mean of its words and a few neutral ones, and a linear softmax on that mean gives the two classes.
 Vectors and softmax are trained together in numpy. A misspelling or inflection
 that training never saw shares most n-grams with known words, and so their
 vectors.
@@ -33,6 +33,10 @@ BUCKETS = 1 << 17
 GRAM_LENGTHS = (3, 4)
 DIMENSIONS = 4
 EPOCHS, MIN_STEPS, BATCH = 12, 200, 256
+# Neutral words added to every text's mean, so that a few odd words alone don't decide a short text.
+NEUTRAL_WORDS = 20
+# Share by which every step shrinks the vectors: n-grams that don't matter stay near zero.
+DECAY = 0.01
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _START, _END = "\x02", "\x03"
 
@@ -80,7 +84,7 @@ def word_grams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sparse rows (text, bucket, share). The shares of a text with words add up to 1."""
+    """Sparse rows (text, bucket, share). The shares of a text add up to its share of words that aren't neutral."""
     words, codes, rows = distinct_words(texts)
     if not len(codes):
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
@@ -90,7 +94,7 @@ def text_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     pairs, counts = np.unique(rows * len(words) + codes, return_counts=True)
     row, word = np.divmod(pairs, len(words))
     size = grams[word]
-    share = counts / np.bincount(rows, minlength=len(texts))[row] / np.maximum(size, 1)
+    share = counts / (np.bincount(rows, minlength=len(texts))[row] + NEUTRAL_WORDS) / np.maximum(size, 1)
     keys = np.repeat(row, size) * BUCKETS + buckets[spans((np.cumsum(grams) - grams)[word], size)]
     keys, inverse = np.unique(keys, return_inverse=True)
     return *np.divmod(keys, BUCKETS), np.bincount(inverse, np.repeat(share, size))
@@ -129,6 +133,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.nd
             back = error @ softmax.T
             slope = np.stack([np.bincount(bucket, back[owner, d] * share, BUCKETS) for d in range(DIMENSIONS)], 1)
             step += 1
+            vectors *= 1 - DECAY
             for param, gradient, (mean1, mean2) in zip(params, (slope, mean.T @ error, error.sum(0)), moments):
                 mean1 += 0.1 * (gradient - mean1)
                 mean2 += 0.01 * (gradient ** 2 - mean2)
@@ -146,7 +151,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
             buckets, owners = word_grams(words)
             grams = np.maximum(np.bincount(owners, minlength=len(words)), 1)
             of_word = np.bincount(owners, model.weights[buckets], len(words)) / grams
-            count = np.maximum(np.bincount(rows, minlength=len(part)), 1)
+            count = np.bincount(rows, minlength=len(part)) + NEUTRAL_WORDS
             odds[first: first + len(part)] += np.bincount(rows, of_word[codes], len(part)) / count
     return 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
 
