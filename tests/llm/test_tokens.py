@@ -36,6 +36,12 @@ def test_pieces_give_the_ids_of_whole_texts(tokenizer, tokenizer_path):
         assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text) for text in ODD_TEXTS]
 
 
+@pytest.mark.parametrize("texts", [["a b\n", ""], ["a b\n", "c\n\nd", "e"], ["a ", "b\n", "c\t", None, "d"]])
+def test_white_space_at_the_end_of_a_text_stays_apart_from_the_next(tokenizer, tokenizer_path, texts):
+    found = TextEncoder(tokenizer_path("byte_bpe_50k.json")).encode(pa.array(texts, pa.string()))
+    assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text) for text in texts]
+
+
 def test_token_files_hold_all_documents_in_order(spark, documents, tokenizer, tokenizer_path, tmp_path):
     rows = [(100 - n, text) for n, text in enumerate(ODD_TEXTS)]
     path = str(tmp_path / "tokens")

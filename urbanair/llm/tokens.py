@@ -47,7 +47,17 @@ class TextEncoder:
         self.ids, self.starts, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces. Each is led by a space or newline, which gives a token of its own where we add it."""
+        """Encode new pieces. Each is led by a space or newline, which gives a token of its own where we add it.
+
+        White space alone would merge with what follows, so it is encoded by itself; an empty piece has no ids.
+        """
+        for piece in pieces:
+            if not piece.strip():
+                ids = self.tokenizer.encode(piece, add_special_tokens=False).ids if piece else []
+                self._add([piece], np.array(ids, np.int32), np.array([0]), np.array([len(ids)]))
+        pieces = [piece for piece in pieces if piece.strip()]
+        if not pieces:
+            return
         added = np.array([piece[:1] not in (" ", "\n") for piece in pieces])
         led = ["\n" + piece if new else piece for piece, new in zip(pieces, added)]
         ends = np.cumsum(pc.binary_length(pa.array(led, pa.string())).to_numpy())
@@ -61,9 +71,12 @@ class TextEncoder:
         if not np.array_equal(token_ends[last], ends):
             raise ValueError("the tokenizer joins words across white space; it is not byte-level BPE")
         first = np.concatenate(([0], last[:-1] + 1)) + added
+        self._add(pieces, ids, first, last + 1 - first)
+
+    def _add(self, pieces: list[str], ids: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> None:
         self.known.update(zip(pieces, range(len(self.starts), len(self.starts) + len(pieces))))
-        self.starts = np.concatenate((self.starts, first + len(self.ids)))
-        self.sizes = np.concatenate((self.sizes, last + 1 - first))
+        self.starts = np.concatenate((self.starts, starts + len(self.ids)))
+        self.sizes = np.concatenate((self.sizes, sizes))
         self.ids = np.concatenate((self.ids, ids))
 
     def _encode_cut(self, texts: pa.Array) -> list[np.ndarray]:
