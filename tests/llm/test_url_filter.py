@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 
 from urbanair.llm import url_filter
@@ -39,11 +40,44 @@ def test_nothing_to_learn_from(spark):
     assert url_filter.judge_urls(rows.limit(0), ALLOWED, BLOCKED).collect() == []
 
 
+def plain_chance(urls, before, char):
+    """Witten-Bell mixture of all context lengths, by counting in plain Python."""
+    chance = 1 / 256
+    for n in range(5):
+        context = before[len(before) - n:]
+        after = [url[at] for url in urls for at in range(4, len(url)) if url[at - n: at] == context]
+        if after:
+            chance = (after.count(char) + len(set(after)) * chance) / (len(after) + len(set(after)))
+    return chance
+
+
+def test_scores_match_plain_counting_of_all_grams(spark, store):
+    urls = [("abcab", True), ("abd", True), ("xyz", False), ("abcxyé", None), ("", None), ("abd", False)]
+    table = store(spark.createDataFrame([(n, *url) for n, url in enumerate(urls)], "row long, url string, accepted boolean"))
+    found = {row["row"]: row["score"] for row in url_filter.accepted_scores(table, store).collect()}
+    framed = [b"\2\2\2\2" + url.encode() + b"\3" for url, _ in urls]
+    good, bad = ([text for text, (_, accepted) in zip(framed, urls) if accepted is kind] for kind in (True, False))
+    for number, text in enumerate(framed):
+        parts = [math.log(plain_chance(good, text[at - 4: at], text[at]) / plain_chance(bad, text[at - 4: at], text[at]))
+                 for at in range(4, len(text))]
+        assert math.isclose(found[number], sum(parts) / len(parts), abs_tol=1e-8)
+
+
 def test_probabilities_of_all_next_characters_add_up(spark):
     """The two models are proper: over all bytes that can follow a context, each one's mixture sums to 1."""
-    import numpy as np
+    decided = [(int.from_bytes(gram, "big"), good, bad) for gram, good, bad in ((b"xabcd", 3, 0), (b"xabce", 1, 2), (b"yabcd", 0, 5))]
+    undecided = [(int.from_bytes(b"xabc" + bytes([last]), "big"), 0, 0) for last in range(256) if last not in b"de"]
+    counts = spark.createDataFrame(decided + undecided, "gram long, good long, bad long")
+    after = [row for row in url_filter.gram_chances(counts).collect() if row["gram"] >> 8 == int.from_bytes(b"xabc", "big")]
+    assert len(after) == 256
+    assert math.isclose(sum(row["good"] for row in after), 1) and math.isclose(sum(row["bad"] for row in after), 1)
+
 
-    decided = spark.createDataFrame([("abcab", True), ("abd", True), ("xyz", False)], "url string, accepted boolean")
-    table = url_filter.train(decided)[2]
-    assert np.allclose(np.bincount(np.searchsorted(table["context"], np.repeat(table["context"], 1)), table["seen"][:, 0]).sum(),
-                       table["count"][:, 0].sum())
+def test_rare_blocked_grams_count_among_many_allowed_urls(spark):
+    """A few blocked URLs teach their words, however many characters of allowed ones there are."""
+    long_path = "".join(f"/part{n}" for n in range(400))
+    urls = [f"http://shop{n}.com{long_path}" for n in range(400)] + [f"http://a.net/es/zqxjkvw{n}" for n in range(3)]
+    urls += ["http://b.org/zqxjkvw", "http://b.org/wvkjxqz"]
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {row["page_id"]: row["score"] for row in url_filter.judge_urls(rows, ALLOWED, BLOCKED).collect()}
+    assert found[len(urls) - 2] < found[len(urls) - 1] - 0.3

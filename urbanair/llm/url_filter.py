@@ -8,8 +8,9 @@ probability mixes all context lengths, longer contexts weighing more the more of
 they were seen (Witten-Bell smoothing). The difference of the two log-likelihoods
 per character is compared with a threshold calibrated on the decided URLs.
 
-Counts cover all decided URLs. An n-gram is kept if it makes up at least
-``MIN_SHARE`` of its length's n-grams, so the models have a bounded size.
+Counts cover all n-grams of all decided URLs. They and the probabilities are stored
+tables with one row for each distinct n-gram, which the URLs' own n-grams are joined
+to, so the models can grow with the input.
 
 Null URLs and those without ``://`` have an empty host and path, fit no rule, and are
 judged by the models as they are. Without URLs of both kinds, what no rule decides is
@@ -19,22 +20,24 @@ allowed. Repeated URLs count each time.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from urbanair.llm.batches import chunks
+from urbanair.llm.storage import table_store
 
 # Longest n-gram: a character and the four before it.
 MAX_GRAM = 5
-# Rarer n-grams are left to shorter contexts; each length has at most 1 / MIN_SHARE of them.
-MIN_SHARE = 1e-5
 # Scores are calibrated in steps of this width.
 _STEP = 0.01
 _SYMBOLS = 256
+_RATIO_UNITS = 1 << 32
+# URLs are spread in parts of this size, since each byte becomes a row.
+_CHUNK_BYTES = 1 << 20
 
 
 def url_host(url: Column) -> Column:
@@ -58,86 +61,66 @@ def longest_rule(host: Column, path: Column, rules: Sequence[str]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def _grams(urls: pa.Array) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-    """Row of each character, and for each length the hashes of its context and of the n-gram that ends there."""
-    framed = pc.binary_join_element_wise("\x02" * (MAX_GRAM - 1), pc.fill_null(urls, ""), "\x03", "").cast(pa.binary())
-    lengths = pc.binary_length(framed).to_numpy().astype(np.int64)
-    chars = np.frombuffer(b"".join(framed.to_pylist()), np.uint8).astype(np.uint64) + np.uint64(1)
-    at = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    ends = np.flatnonzero(at >= MAX_GRAM - 1)
-    found = []
-    for n in range(1, MAX_GRAM + 1):
-        context = np.full(len(ends), n, np.uint64)
-        for back in range(n - 1, 0, -1):
-            context = context * np.uint64(0x100000001B3) + chars[ends - back]
-        found.append((context.view(np.int64), (context * np.uint64(0x100000001B3) + chars[ends]).view(np.int64)))
-    return np.repeat(np.arange(len(urls)), lengths)[ends], found
-
+def url_grams(urls: DataFrame) -> DataFrame:
+    """row, accepted and gram for each character of each URL and for its end; ``urls`` has row, url and accepted.
 
-def count_grams(decided: DataFrame) -> DataFrame:
-    """How often each n-gram stands in accepted and in rejected URLs; ``decided`` has url and accepted."""
+    A gram is a number of ``MAX_GRAM`` bytes: the character, in the lowest byte, and those before it.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, urls in chunks(batch.column(0)):
-                accepted = batch.column(1).slice(first, len(urls)).to_numpy(zero_copy_only=False).astype(bool)
-                rows, grams = _grams(urls)
-                for n, (context, gram) in enumerate(grams, 1):
-                    hashes, where, inverse = np.unique(gram, return_index=True, return_inverse=True)
-                    good = np.bincount(inverse, accepted[rows], len(hashes)).astype(np.int64)
-                    every = np.bincount(inverse, minlength=len(hashes))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(hashes), n, np.int32)), pa.array(context[where]), pa.array(hashes),
-                         pa.array(good), pa.array(every - good)], ["n", "context", "gram", "good", "bad"])
-
-    parts = decided.select("url", "accepted").mapInArrow(count, "n int, context long, gram long, good long, bad long")
-    return parts.groupBy("n", "context", "gram").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-
-
-def train(decided: DataFrame) -> list[dict[str, np.ndarray]]:
-    """Tables of n-gram and context counts, one for each length; the last axis is accepted, rejected."""
-    counts = count_grams(decided)
-    total = counts.filter("n = 1").agg(F.coalesce(F.sum(F.col("good") + F.col("bad")), F.lit(0))).first()[0]
-    kept = counts.filter(F.col("good") + F.col("bad") >= total * MIN_SHARE).toArrow()
-    columns = {name: kept[name].to_numpy() for name in kept.column_names}
-    model = []
+            for first, part in chunks(batch["url"], _CHUNK_BYTES):
+                framed = pc.binary_join_element_wise("\x02" * (MAX_GRAM - 1), part, "\x03", "").cast(pa.binary())
+                lengths = pc.binary_length(framed).to_numpy().astype(np.int64)
+                chars = np.frombuffer(b"".join(framed.to_pylist()), np.uint8).astype(np.int64)
+                at = np.arange(len(chars)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+                ends = np.flatnonzero(at >= MAX_GRAM - 1)
+                grams = sum(chars[ends - back] << (8 * back) for back in range(MAX_GRAM))
+                of = pa.array(np.repeat(np.arange(first, first + len(part)), lengths - MAX_GRAM + 1))
+                yield pa.RecordBatch.from_arrays(
+                    [batch["row"].take(of), batch["accepted"].take(of), pa.array(grams)], ["row", "accepted", "gram"])
+
+    return urls.select("row", "url", "accepted").mapInArrow(spread, "row long, accepted boolean, gram long")
+
+
+def count_grams(grams: DataFrame) -> DataFrame:
+    """How often each gram stands in accepted (good) and in rejected URLs (bad); both are 0 if only in undecided ones."""
+    return grams.groupBy("gram").agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad"))
+
+
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """Each gram's probability of its last character after those before it, in accepted (good) and rejected URLs (bad)."""
+    chances = None
     for n in range(1, MAX_GRAM + 1):
-        of_n = columns["n"] == n
-        gram, context = columns["gram"][of_n], columns["context"][of_n]
-        count = np.stack([columns["good"][of_n], columns["bad"][of_n]], 1).astype(float)
-        order = np.argsort(gram)
-        contexts, inverse = np.unique(context, return_inverse=True)
-        seen = np.stack([np.bincount(inverse, count[:, k], len(contexts)) for k in (0, 1)], 1)
-        kinds = np.stack([np.bincount(inverse, count[:, k] > 0, len(contexts)) for k in (0, 1)], 1)
-        model.append({"gram": gram[order], "count": count[order], "context": contexts, "seen": seen, "kinds": kinds})
-    return model
-
-
-def _look_up(keys: np.ndarray, wanted: np.ndarray, values: np.ndarray) -> np.ndarray:
-    if not len(keys):
-        return np.zeros((len(wanted), 2))
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where((keys[at] == wanted)[:, None], values[at], 0.0)
-
-
-def accepted_score(url: Column, model: list[dict[str, np.ndarray]]) -> Column:
-    """Column of the mean log-likelihood difference per character; above 0 is likelier accepted."""
-
-    def score(column: pa.Array) -> pa.Array:
-        scores = np.zeros(len(column))
-        for first, urls in chunks(column):
-            rows, grams = _grams(urls)
-            chance = np.full((len(rows), 2), 1 / _SYMBOLS)
-            for table, (context, gram) in zip(model, grams):
-                kinds = _look_up(table["context"], context, table["kinds"])
-                seen = _look_up(table["context"], context, table["seen"])
-                mixed = (_look_up(table["gram"], gram, table["count"]) + kinds * chance) / np.maximum(seen + kinds, 1)
-                chance = np.where(kinds > 0, mixed, chance)
-            ratio = np.log(chance[:, 0]) - np.log(chance[:, 1])
-            scores[first: first + len(urls)] = np.bincount(rows, ratio, len(urls)) / np.bincount(rows, minlength=len(urls))
-        return pa.array(scores)
-
-    return F.arrow_udf(score, "double")(url)
+        # No group and no key below has more than 256 rows: they differ in one character.
+        of_n = counts.groupBy(F.col("gram").bitwiseAND(F.lit((1 << 8 * n) - 1)).alias("gram")).agg(
+            F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+        same_context = Window.partitionBy(F.shiftright("gram", 8))
+        of_n = of_n.select("gram", F.col("gram").bitwiseAND(F.lit((1 << 8 * (n - 1)) - 1)).alias("shorter"), *(
+            F.struct(F.col(kind).alias("count"), F.sum(kind).over(same_context).alias("seen"),
+                     F.count_if(F.col(kind) > 0).over(same_context).alias("kinds")).alias(kind) for kind in ("good", "bad")))
+        if chances is None:
+            of_n = of_n.withColumns({"good_shorter": F.lit(1 / _SYMBOLS), "bad_shorter": F.lit(1 / _SYMBOLS)})
+        else:
+            of_n = of_n.join(chances.select(F.col("gram").alias("shorter"), F.col("good").alias("good_shorter"),
+                                            F.col("bad").alias("bad_shorter")), "shorter")
+        chances = of_n.select("gram", *(
+            F.when(F.col(kind)["kinds"] > 0, (F.col(kind)["count"] + F.col(kind)["kinds"] * F.col(f"{kind}_shorter"))
+                   / (F.col(kind)["seen"] + F.col(kind)["kinds"])).otherwise(F.col(f"{kind}_shorter")).alias(kind) for kind in ("good", "bad")))
+    return chances
+
+
+def accepted_scores(urls: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """row and score of each URL: the mean log-likelihood difference per character; above 0 is likelier accepted.
+
+    ``urls`` should be a stored table with a unique row, url and accepted, which is null for undecided URLs.
+    """
+    grams = url_grams(urls)
+    # Whole numbers, so that a sum doesn't depend on the order of its parts.
+    ratio = F.round((F.log("good") - F.log("bad")) * _RATIO_UNITS).cast("long").alias("ratio")
+    ratios = store(gram_chances(store(count_grams(grams))).select("gram", ratio))
+    return grams.select("row", "gram").join(ratios, "gram").groupBy("row").agg(
+        (F.sum("ratio") / F.count("*") / _RATIO_UNITS).alias("score"))
 
 
 def calibrate(scored: DataFrame) -> float:
@@ -156,14 +139,14 @@ def calibrate(scored: DataFrame) -> float:
 
 def judge_urls(pages: DataFrame, allowed: Sequence[str], blocked: Sequence[str]) -> DataFrame:
     """page_id, host, path, rule, verdict (allow or block) and score of each page's url."""
+    store = table_store(pages.sparkSession, "url-filter")
     host, path = url_host(F.col("url")), url_path(F.col("url"))
     judged = (pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"))
               .withColumns({"host": host, "path": path})
               .withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allowed, *blocked])))
     by_rule = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*allowed))
-    decided = judged.withColumn("accepted", by_rule).filter("accepted IS NOT NULL").select("url", "accepted")
-    model = train(decided)
-    threshold = calibrate(decided.withColumn("score", accepted_score(F.col("url"), model)))
-    judged = judged.withColumn("score", accepted_score(F.col("url"), model))
+    judged = store(judged.withColumns({"accepted": by_rule, "row": F.monotonically_increasing_id()}))
+    judged = store(judged.join(accepted_scores(judged, store), "row").drop("row", "url"))
+    threshold = calibrate(judged.filter("accepted IS NOT NULL"))
     return judged.select("page_id", "host", "path", "rule", F.when(
-        F.coalesce(by_rule, F.floor(F.col("score") / _STEP) * _STEP >= threshold), "allow").otherwise("block").alias("verdict"), "score")
+        F.coalesce("accepted", F.floor(F.col("score") / _STEP) * _STEP >= threshold), "allow").otherwise("block").alias("verdict"), "score")
