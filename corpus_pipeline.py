@@ -7,7 +7,9 @@ documents that its predecessor kept, with all their columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from urbanair.llm import pseudonyms, queries, simhash, toxicity
 from urbanair.llm.storage import table_store
@@ -20,22 +22,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.filter(toxicity.toxicity_score(F.col("text"), model) < queries.TOXIC_SCORE)
 
 
-def _keep(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the ids in ``dropped``."""
-    return docs.join(dropped.select(F.col("doc_id").alias("_dropped")), F.col("doc_id").eqNullSafe(F.col("_dropped")), "left_anti")
+def _number_rows(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs``, stored with a unique number of each row in ``_row``, since ids can be null or repeat."""
+    return store(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
+def _keep_first(docs: DataFrame, groups: DataFrame, order: list[Column], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Numbered ``docs`` with only the first row, by ``order``, of each group; ``groups`` has _row and group."""
+    groups = store(groups.join(docs.select("_row", "doc_id"), "_row"))
+    first = groups.groupBy("group").agg(F.min_by("_row", F.struct(*order, "_row")).alias("_row"))
+    dropped = store(groups.join(first, "_row", "left_anti").select("_row"))
+    return docs.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    store = table_store(spark, "dropped")
-    return _keep(docs, store(queries.find_repeats(spark, docs).filter("NOT kept").select("doc_id")))
+    """One row of each group of equal texts: one with the largest doc_id, or with none if all are null."""
+    store = table_store(spark, "repeats")
+    docs = _number_rows(docs, store)
+    found = queries.find_repeats(spark, docs.select(F.col("_row").alias("doc_id"), "text")).filter("group_size > 1")
+    groups = found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    return _keep_first(docs, groups, [F.col("doc_id").isNull(), F.bitwise_not("doc_id")], store)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group with similar fingerprints."""
-    store = table_store(spark, "dropped")
-    found = simhash.near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS, table_store(spark, "simhash"))
-    return _keep(docs, store(found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")))
+    """One row of each group with similar fingerprints: one with the smallest doc_id, or with none if all are null."""
+    store = table_store(spark, "similar")
+    docs = _number_rows(docs, store)
+    found = simhash.near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"), queries.SHINGLE_WORDS, queries.MAX_BITS, store)
+    groups = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    return _keep_first(docs, groups, [F.col("doc_id").isNull(), F.col("doc_id")], store)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
