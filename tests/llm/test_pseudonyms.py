@@ -49,6 +49,12 @@ def test_everything_else_stays(documents):
     assert replace(documents, [f"{CARD} {CARD}", f"{PHONE}\n{ADDRESS}"])[0].split(" ")[0] != CARD
 
 
+def test_secrets_of_letters_alone_are_replaced(documents):
+    texts = ["password=correcthorsebatterystaple", "my secret: correcthorsebatterystaple"]  # made up for this test
+    for text, new in zip(texts, replace(documents, texts)):
+        assert "correcthorsebatterystaple" not in new and form(new) == form(text)
+
+
 def test_numbers_and_characters_are_permuted_without_collisions(spark):
     found = spark.range(600).select(pseudonyms.permute_number(F.col("id"), 20, 30, "k").alias("n"),
                                     pseudonyms.permute_characters(F.lpad(F.col("id").cast("string"), 3, "0"), "k").alias("c")).collect()

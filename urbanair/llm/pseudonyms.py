@@ -32,8 +32,8 @@ PATTERNS = {
     "card": _BEFORE + r"(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})" + _AFTER,
     "phone": r"(?<![\p{L}\p{N}_.-])(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})" + _AFTER,
 }
-# Every kind has a digit or an @ sign, so texts without them need no search.
-_CANDIDATE = "[0-9@]"
+# Secrets follow = or :, every other kind has a digit or an @ sign, so texts without these need no search.
+_CANDIDATE = "[0-9@=:]"
 # Dates from 1900-01-01 up to 2099-08-04 are _DAYS * _DAYS days.
 _FIRST_DAY, _DAYS = "1900-01-01", 270
 
