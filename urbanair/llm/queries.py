@@ -1,4 +1,4 @@
-"""The operators of this package applied to the stored tables documents, labels and pages."""
+"""The operators of this package applied to the stored tables documents, labels, pages, embeddings and benchmark."""
 
 from __future__ import annotations
 
@@ -6,8 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from urbanair.llm import (archives, exact_dedup, packing, pseudonyms, quality, rank_codec, simhash, token_files,
-                          toxicity, url_filter)
+from urbanair.llm import (archives, exact_dedup, hard_negatives, lexical_search, packing, pseudonyms, quality, rank_codec, set_sketch,
+                          simhash, token_files, toxicity, url_filter)
 from urbanair.llm.storage import table_store
 from urbanair.session import new_job_dir
 from urbanair.sources.tables import read_table
@@ -116,3 +116,28 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints differ in at most three bits."""
     found = simhash.near_duplicates(read_table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BITS, table_store(spark, "simhash"))
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three hard negatives for each of the five nearest rows of every fiftieth embedding.
+
+    A seventh of the labels is shifted by one, and components become whole 256ths. Vectors with a
+    null, infinite or undefined component are left out.
+    """
+    embeddings = read_table(spark, data_dir, "embeddings")
+    finite = embeddings.filter("NOT exists(embedding, x -> x IS NULL OR isnan(x) OR abs(x) = double('infinity'))")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = finite.select("vec_id", label.alias("label"), F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 50 == 0, 5, 3, 50, 95, table_store(spark, "hard-negatives"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by their terms."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 50,
+                                 table_store(spark, "lexical-search"))
+
+
+def overlapping_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share 85 % of their five-word shingles; the first of each group is kept."""
+    found = set_sketch.near_duplicates(read_table(spark, data_dir, "documents"), 5, 85, table_store(spark, "set-sketch"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
