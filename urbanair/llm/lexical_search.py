@@ -134,11 +134,12 @@ def search(documents: DataFrame, queries: DataFrame, count: int, store: Callable
 
     norm = F.lit(50).cast("long") + F.expr(f"(50 * n * {n_documents}) div {n_terms}")
     counted = counted.select(F.col("doc_id").alias("id"), norm.alias("m"), "terms", "counts")
-    # Documents in the order of their strata, cut into blocks. There are at most ten times the root of n_documents strata.
+    # Documents in the order of their strata, cut into blocks. Since the lengths of all add up, there are at most ten
+    # times the root of n_documents strata: few enough to send to all tasks.
     strata = counted.groupBy("m").agg(F.count("*").alias("size"))
     strata = strata.withColumn("before", F.sum("size").over(Window.orderBy("m")) - F.col("size"))
     place = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), F.col("size"))) / BLOCK_DOCUMENTS)
-    blocks = counted.join(strata, "m").select(place.alias("at"), "id", "m", "terms", "counts")
+    blocks = counted.join(F.broadcast(strata), "m").select(place.alias("at"), "id", "m", "terms", "counts")
     last = F.lit(max(0, n_documents - 1) // BLOCK_DOCUMENTS).cast("long")
     asked = weighted.select(F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("at"), "id",
                             F.lit(0).cast("long").alias("m"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("counts"))
