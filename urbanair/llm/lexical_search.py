@@ -34,21 +34,25 @@ _TO_WORDS = bytes(byte + 32 if chr(byte) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else by
 
 
 def count_terms(texts: DataFrame, key: str) -> DataFrame:
-    """``key`` and n, the number of terms of each whole text, with its distinct terms and how often each occurs (counts)."""
+    """``key`` and n, the number of terms of each whole text, with its distinct terms, joined by spaces, and how often each occurs (counts)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, part in chunks(batch.column(1)):
                 found = [Counter(text.translate(_TO_WORDS).split()) for text in part.cast(pa.binary()).to_pylist()]
                 ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                terms = pa.array([term for counts in found for term in counts], pa.binary()).cast(pa.string())
-                counts = pa.array([count for counts in found for count in counts.values()], pa.int64())
+                terms = pa.array(map(b" ".join, found), pa.binary()).cast(pa.string())
+                counts = pa.array([count for counts in found for count in counts.values()], pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(first, len(part)), pa.array([counts.total() for counts in found], pa.int64()),
-                     pa.ListArray.from_arrays(ends, terms), pa.ListArray.from_arrays(ends, counts)], [key, "n", "terms", "counts"])
+                     terms, pa.ListArray.from_arrays(ends, counts)], [key, "n", "terms", "counts"])
 
     return (texts.filter(F.col(key).isNotNull()).select(F.col(key).cast("long"), "text")
-            .mapInArrow(count, f"{key} long, n long, terms array<string>, counts array<long>"))
+            .mapInArrow(count, f"{key} long, n long, terms string, counts array<int>"))
+
+
+def _split(terms: pa.Array) -> pa.ListArray:
+    return pc.split_pattern(terms, " ")
 
 
 class _Index:
@@ -59,12 +63,12 @@ class _Index:
         self.ids = block["id"].to_numpy()
         norms, stratum = np.unique(block["m"].to_numpy(), return_inverse=True)
         self.documents = np.bincount(stratum)  # of each stratum
-        lists = block["terms"].combine_chunks()
+        lists = _split(block["terms"].combine_chunks())
         lengths = lists.value_lengths().to_numpy(zero_copy_only=False)
         coded = lists.flatten().dictionary_encode()
         self.vocabulary = coded.dictionary
         document = np.repeat(np.arange(len(self.ids)), lengths)
-        times = block["counts"].combine_chunks().flatten().to_numpy()
+        times = block["counts"].combine_chunks().flatten().to_numpy().astype(np.int64)
         group = coded.indices.to_numpy().astype(np.int64) * len(norms) + stratum[document]
         order = np.argsort(group, kind="stable")
         self.document, group, times = document[order], group[order], times[order]
@@ -105,7 +109,7 @@ class _Index:
 
 
 def _answer(index: _Index, queries: pa.RecordBatch, count: int) -> pa.RecordBatch:
-    terms, weights = queries["terms"], queries["counts"].flatten().to_numpy()
+    terms, weights = _split(queries["terms"]), queries["counts"].flatten().to_numpy().astype(np.int64)
     numbers = pc.fill_null(pc.index_in(terms.flatten(), index.vocabulary), -1).to_numpy()
     ends = np.cumsum([0, *terms.value_lengths().to_numpy()])
     rows = []
@@ -127,9 +131,10 @@ def search(documents: DataFrame, queries: DataFrame, count: int, store: Callable
     total = counted.agg(F.count("*").alias("documents"), F.coalesce(F.sum("n"), F.lit(0)).alias("terms")).first()
     n_documents, n_terms = total["documents"], max(1, total["terms"])
 
-    wanted = items.select("id", F.explode("terms").alias("term"))
-    spread = counted.select(F.explode("terms").alias("term")).join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").count()
-    weight = F.floor(1000 * F.log((2 * F.lit(n_documents) + 2) / (2 * F.col("count") + 1)))
+    each = F.explode(F.split("terms", " ")).alias("term")
+    wanted = items.select("id", each).filter("term <> ''")
+    spread = counted.select(each).join(wanted.select("term").distinct(), "term", "left_semi").groupBy("term").count()
+    weight = F.floor(1000 * F.log((2 * F.lit(n_documents) + 2) / (2 * F.col("count") + 1))).cast("int")
     weighted = wanted.join(spread, "term").groupBy("id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
 
     norm = F.lit(50).cast("long") + F.expr(f"(50 * n * {n_documents}) div {n_terms}")
@@ -142,7 +147,7 @@ def search(documents: DataFrame, queries: DataFrame, count: int, store: Callable
     blocks = counted.join(F.broadcast(strata), "m").select(place.alias("at"), "id", "m", "terms", "counts")
     last = F.lit(max(0, n_documents - 1) // BLOCK_DOCUMENTS).cast("long")
     asked = weighted.select(F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("at"), "id",
-                            F.lit(0).cast("long").alias("m"), F.col("terms.term").alias("terms"), F.col("terms.weight").alias("counts"))
+                            F.lit(0).cast("long").alias("m"), F.array_join("terms.term", " ").alias("terms"), F.col("terms.weight").alias("counts"))
     found = meet(blocks, asked, _Index, lambda index, part: _answer(index, part, count), "query_row long, doc_id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_row").orderBy(F.desc("score"), "doc_id"))
     return (found.withColumn("rank", rank).filter(F.col("rank") <= count)
