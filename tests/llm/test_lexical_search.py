@@ -38,7 +38,7 @@ def plain(documents, items, count):
 
 @pytest.mark.parametrize("count", [1, 5, 1000])
 def test_ranks_match_scoring_every_document(spark, documents, store, monkeypatch, count):
-    monkeypatch.setattr(lexical_search, "BLOCK_DOCUMENTS", 50)
+    monkeypatch.setattr(lexical_search, "BLOCK_TERMS", 2000)
     rng = np.random.default_rng(4)
     texts = [" ".join(f"w{int(k)}" for k in rng.zipf(1.5, rng.integers(1, 60)) % 200) for _ in range(300)]
     rows = list(enumerate([*texts, *texts[:20], *["same old w1 song"] * 90, *ODD_TEXTS])) + [(None, "w1 w2"), (5, "w1 again")]

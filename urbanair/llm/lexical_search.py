@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 from urbanair.llm.batches import chunks, spans
 from urbanair.llm.meetings import meet
 
-# Documents that a task indexes at a time.
-BLOCK_DOCUMENTS = 8192
+# Terms, with repeats, in the documents that a task indexes at a time.
+BLOCK_TERMS = 2_000_000
 _TO_WORDS = bytes(byte + 32 if chr(byte) in "ABCDEFGHIJKLMNOPQRSTUVWXYZ" else byte if byte >= 128 or chr(byte).isalnum() else 32
                   for byte in range(256))
 
@@ -138,14 +138,14 @@ def search(documents: DataFrame, queries: DataFrame, count: int, store: Callable
     weighted = wanted.join(spread, "term").groupBy("id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("terms"))
 
     norm = F.lit(50).cast("long") + F.expr(f"(50 * n * {n_documents}) div {n_terms}")
-    counted = counted.select(F.col("doc_id").alias("id"), norm.alias("m"), "terms", "counts")
+    counted = counted.select(F.col("doc_id").alias("id"), norm.alias("m"), "n", "terms", "counts")
     # Documents in the order of their strata, cut into blocks. Since the lengths of all add up, there are at most ten
     # times the root of n_documents strata: few enough to send to all tasks.
-    strata = counted.groupBy("m").agg(F.count("*").alias("size"))
-    strata = strata.withColumn("before", F.sum("size").over(Window.orderBy("m")) - F.col("size"))
-    place = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), F.col("size"))) / BLOCK_DOCUMENTS)
+    strata = counted.groupBy("m").agg(F.count("*").alias("size"), F.sum("n").alias("length"))
+    strata = strata.withColumn("before", F.sum("length").over(Window.orderBy("m")) - F.col("length"))
+    place = F.floor((F.col("before") + F.pmod(F.xxhash64("id"), F.col("size")) / F.col("size") * F.col("length")) / BLOCK_TERMS)
     blocks = counted.join(F.broadcast(strata), "m").select(place.alias("at"), "id", "m", "terms", "counts")
-    last = F.lit(max(0, n_documents - 1) // BLOCK_DOCUMENTS).cast("long")
+    last = F.lit(n_terms // BLOCK_TERMS).cast("long")
     asked = weighted.select(F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("at"), "id",
                             F.lit(0).cast("long").alias("m"), F.array_join("terms.term", " ").alias("terms"), F.col("terms.weight").alias("counts"))
     found = meet(blocks, asked, _Index, lambda index, part: _answer(index, part, count), "query_row long, doc_id long, score long")
