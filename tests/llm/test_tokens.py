@@ -104,11 +104,30 @@ def test_packing_needs_hardly_more_sequences_than_best_fit_decreasing():
     assert number.max() + 1 <= 1.02 * len(left)
 
 
+def test_packing_keeps_large_ids_next_to_null_ones(spark, store):
+    rows = [(2 ** 53 + 1, 5), (None, 3), (2 ** 63 - 1, 64), (-2 ** 53 - 1, 7)]
+    packed = packing.pack_pieces(store(spark.createDataFrame(rows, "doc_id long, length long")), 64).collect()
+    assert {tuple(row)[:2] for row in packed} == set(rows)
+
+
 def test_packing_of_nothing(documents, store, tokenizer_path):
     pieces = store(packing.cut_documents(documents([]), tokenizer_path("byte_bpe_50k.json"), 2, 64))
     assert packing.pack_pieces(pieces, 64).collect() == []
 
 
+@pytest.mark.parametrize("text", ["a" + " " * 1_000_000 + "b", "\n" * 1_000_000, " \t" * 600_000 + "\nend", "x" * 300_000 + "\u3000" * 10_000 + "é"])
+def test_long_runs_of_white_space_are_encoded(tokenizer_path, text):
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    ids = rank_codec.encode_text(text, ranks).tolist()
+    assert rank_codec._encoding(ranks).decode_bytes(ids) == text.encode()
+
+
+def test_white_space_runs_get_the_librarys_ids(tokenizer_path):
+    ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
+    for text in ["a" + " " * 10_000 + "b", " " * 20_000, "a\n" + "\n" * 12_000 + " b" + "\t" * 15_000, "\xa0" * 10_001 + "," + " " * 9_999 + "1"]:
+        assert rank_codec.encode_text(text, ranks).tolist() == rank_codec._encoding(ranks).encode_ordinary(text)
+
+
 def test_rank_codec_gives_the_librarys_ids_and_the_text_back(documents, tokenizer_path):
     ranks = tokenizer_path("byte_bpe_multi_50k.tiktoken")
     plain = rank_codec._encoding(ranks)

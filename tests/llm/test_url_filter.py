@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import re
 
+import numpy as np
+
 from urbanair.llm import url_filter
 
 ALLOWED, BLOCKED = ["com/", "www.example.com/en/"], ["example.com/en/", "net/es/"]
@@ -81,3 +83,21 @@ def test_rare_blocked_grams_count_among_many_allowed_urls(spark):
     rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
     found = {row["page_id"]: row["score"] for row in url_filter.judge_urls(rows, ALLOWED, BLOCKED).collect()}
     assert found[len(urls) - 2] < found[len(urls) - 1] - 0.3
+
+
+def test_unseen_urls_of_both_kinds_are_told_apart(spark):
+    """Hosts without a rule are judged right if their words occur in decided URLs, whatever the share of each kind."""
+    rng = np.random.default_rng(1)
+    kinds = {"com": ["garden", "school", "recipe", "museum"], "net/es": ["casino", "jackpot", "roulette", "poker"]}
+
+    def make(kind, end, count):
+        words = kinds[kind]
+        return [f"http://{rng.choice(words)}{rng.integers(999)}.{end}/{rng.choice(words)}-{rng.choice(words)}" for _ in range(count)]
+
+    blocked = [url.replace(".net/", ".net/es/") for url in make("net/es", "net", 40)]
+    unseen = make("com", "org", 100) + make("net/es", "org", 100)
+    urls = make("com", "com", 400) + blocked + unseen
+    rows = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = {row["page_id"]: row["verdict"] for row in url_filter.judge_urls(rows, ALLOWED, BLOCKED).collect()}
+    verdicts = [found[len(urls) - 200 + n] for n in range(200)]
+    assert verdicts[:100].count("allow") >= 95 and verdicts[100:].count("block") >= 95

@@ -20,9 +20,9 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from urbanair.llm.batches import chunks
 from urbanair.llm.tokens import text_encoder
@@ -111,21 +111,28 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     pieces = pieces.drop("sequence_id", "offset")
     short = pieces.filter(F.col("length") < capacity)
     groups = max(1, math.ceil(short.count() / group_pieces))
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long")
+    columns = pieces.columns
+    schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
-    def pack(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+    def pack(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
         number, offset = pack_lengths(group["length"].to_numpy(), capacity)
-        return group.drop(columns="_group").assign(sequence_id=number * groups + key[0], offset=offset)
+        group = group.select(columns).append_column("sequence_id", pa.array(number * groups + key[0].as_py()))
+        return group.append_column("offset", pa.array(offset))
 
     deal = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))  # even for repeated ids
-    packed = short.withColumn("_group", deal).groupBy("_group").applyInPandas(pack, schema)
+    packed = short.withColumn("_group", deal).groupBy("_group").applyInArrow(pack, schema)
     alone = pieces.filter(F.col("length") >= capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(alone)
 
 
 def build_sequences(packed: DataFrame) -> DataFrame:
-    """Training sequences: sequence_id and the ids of its pieces one after the other (little-endian 32-bit)."""
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
-    joined = F.aggregate(parts, F.lit(b""), lambda done, part: F.concat(done, part["ids"]))
-    return packed.groupBy("sequence_id").agg(joined.alias("ids"))
+    """Training sequences: sequence_id, the documents of its pieces (doc_ids) and their ids one after the other.
+
+    The ids are little-endian 32-bit integers. ``lengths`` tells the pieces apart. A piece without doc_id
+    has a null in doc_ids.
+    """
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
+    return packed.groupBy("sequence_id").agg(parts).select(
+        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"), joined.alias("ids"))

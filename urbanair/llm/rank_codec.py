@@ -2,10 +2,13 @@
 
 Long texts are cut where the split pattern always starts a new match: between a
 letter or digit and a following space or newline. Memory then stays bounded and
-the ids are those of the whole text. Decoding gives raw bytes, since an id can
-stand for a part of a character.
+the ids are those of the whole text. Long runs of white space, which the pattern can't
+match at once, are encoded by themselves; as in the pattern, the last character of a run
+belongs to what follows. Decoding gives raw bytes, since an id can stand for a part of a
+character.
 
-Null and empty texts have no ids and decode to no bytes.
+Null and empty texts have no ids and decode to no bytes. Repeated rows and null doc_ids
+are encoded like any other. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -23,16 +26,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Longer texts are encoded in parts of about this many characters.
 PART_CHARS = 1 << 17
+# Unicode white space, as the split pattern knows it, from this many characters on.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 _SAFE_CUT = re.compile(r"(?<=[^\W_])(?=[ \n])")
 
 
-@functools.lru_cache(maxsize=2)
-def _encoding(rank_file: str):
+@functools.lru_cache(maxsize=4)
+def _encoding(rank_file: str, pattern: str = SPLIT_PATTERN):
     import tiktoken
 
     with open(rank_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("local", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
@@ -45,8 +50,16 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
 
 
 def encode_text(text: str | None, rank_file: str) -> np.ndarray:
+    """Ids of a whole text, as the library would give them if it could match any run of white space."""
+    text, start, ids = text or "", 0, []
     encode = _encoding(rank_file).encode_ordinary
-    return np.concatenate([np.array(encode(part), "<u4") for part in text_parts(text or "")])
+    for run in _LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += [encode(part) for part in text_parts(text[start: run.start()])]
+        ids.append(_encoding(rank_file, r"\s+").encode_ordinary(text[run.start(): end]))
+        start = end
+    ids += [encode(part) for part in text_parts(text[start:])]
+    return np.concatenate([np.array(part, "<u4") for part in ids])
 
 
 def encode_documents(documents: DataFrame, rank_file: str) -> DataFrame:

@@ -6,7 +6,8 @@ URLs that no rule decides are judged by two variable-order Markov models of thei
 characters, one of the accepted and one of the rejected URLs. Each character's
 probability mixes all context lengths, longer contexts weighing more the more often
 they were seen (Witten-Bell smoothing). The difference of the two log-likelihoods
-per character is compared with a threshold calibrated on the decided URLs.
+per character is compared with a threshold. It is calibrated on a fifth of the decided URLs,
+chosen by a hash, which the models don't count, and lies in the middle of the best range.
 
 Counts cover all n-grams of all decided URLs. They and the probabilities are stored
 tables with one row for each distinct n-gram, which the URLs' own n-grams are joined
@@ -32,6 +33,8 @@ from urbanair.llm.storage import table_store
 
 # Longest n-gram: a character and the four before it.
 MAX_GRAM = 5
+# One part in so many of the decided URLs calibrates the threshold, and the models count the others.
+CALIBRATION_PARTS = 5
 # Scores are calibrated in steps of this width.
 _STEP = 0.01
 _SYMBOLS = 256
@@ -123,18 +126,24 @@ def accepted_scores(urls: DataFrame, store: Callable[[DataFrame], DataFrame]) ->
         (F.sum("ratio") / F.count("*") / _RATIO_UNITS).alias("score"))
 
 
-def calibrate(scored: DataFrame) -> float:
-    """The threshold with the lowest mean error rate of both kinds; ``scored`` has accepted and score."""
+def calibrate(scored: DataFrame) -> float | None:
+    """The middle of the thresholds with the lowest mean error rate of both kinds; None without URLs of both kinds.
+
+    ``scored`` has accepted and score.
+    """
     steps = (scored.groupBy(F.floor(F.col("score") / _STEP).alias("step"))
              .agg(F.count_if("accepted").alias("good"), F.count_if(~F.col("accepted")).alias("bad")).toArrow())
     order = np.argsort(steps["step"].to_numpy())
     step, good, bad = (steps[name].to_numpy()[order] for name in ("step", "good", "bad"))
     if not good.sum() or not bad.sum():
-        return float("-inf")
+        return None
     lost = np.concatenate(([0], np.cumsum(good))) / good.sum()
     passed = 1 - np.concatenate(([0], np.cumsum(bad))) / bad.sum()
-    best = int(np.argmin(lost + passed))
-    return float(step[best] * _STEP) if best < len(step) else float("inf")
+    errors = lost + passed
+    best = np.flatnonzero(errors <= errors.min() + 1e-12)
+    # A threshold before step i lies between the end of the step before it and its start.
+    edges = np.concatenate((step[:1], step + 1)), np.concatenate((step, step[-1:] + 1))
+    return float((edges[0][best[0]] + edges[1][best[-1]]) / 2 * _STEP)
 
 
 def judge_urls(pages: DataFrame, allowed: Sequence[str], blocked: Sequence[str]) -> DataFrame:
@@ -145,8 +154,13 @@ def judge_urls(pages: DataFrame, allowed: Sequence[str], blocked: Sequence[str])
               .withColumns({"host": host, "path": path})
               .withColumn("rule", longest_rule(F.col("host"), F.col("path"), [*allowed, *blocked])))
     by_rule = F.when(F.col("rule").isNotNull(), F.col("rule").isin(*allowed))
-    judged = store(judged.withColumns({"accepted": by_rule, "row": F.monotonically_increasing_id()}))
-    judged = store(judged.join(accepted_scores(judged, store), "row").drop("row", "url"))
-    threshold = calibrate(judged.filter("accepted IS NOT NULL"))
-    return judged.select("page_id", "host", "path", "rule", F.when(
-        F.coalesce("accepted", F.floor(F.col("score") / _STEP) * _STEP >= threshold), "allow").otherwise("block").alias("verdict"), "score")
+    kept_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_PARTS)) == 0
+    judged = store(judged.withColumns({"by_rule": by_rule, "kept_out": kept_out, "row": F.monotonically_increasing_id()}))
+    learned = judged.select("row", "url", F.when(~F.col("kept_out"), F.col("by_rule")).alias("accepted"))
+    judged = store(judged.join(accepted_scores(learned, store), "row").drop("row", "url"))
+    decided = judged.filter("by_rule IS NOT NULL").select(F.col("by_rule").alias("accepted"), "score", "kept_out")
+    threshold = calibrate(decided.filter("kept_out"))
+    if threshold is None:  # too few URLs to keep any out
+        threshold = calibrate(decided)
+    passes = F.lit(True) if threshold is None else F.col("score") >= threshold
+    return judged.select("page_id", "host", "path", "rule", F.when(F.coalesce("by_rule", passes), "allow").otherwise("block").alias("verdict"), "score")
