@@ -2,7 +2,8 @@
 
 Toxic documents go first, then exact and near copies; personal data is replaced by
 pseudonyms; what is left is packed into training sequences. Each stage takes the
-documents that its predecessor kept, with all their columns.
+documents that its predecessor kept, with all their columns, whatever their names; only the
+last gives sequences instead. Null texts count as empty, and empty tables stay empty.
 """
 
 from __future__ import annotations
@@ -23,24 +24,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def _number_rows(docs: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """``docs``, stored with a unique number of each row in ``_row``, since ids can be null or repeat."""
-    return store(docs.withColumn("_row", F.monotonically_increasing_id()))
+    """``docs``, stored as the column ``doc`` with a unique number of each ``row``, since ids can be null or repeat."""
+    return store(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
 
 
 def _keep_first(docs: DataFrame, groups: DataFrame, order: list[Column], store: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Numbered ``docs`` with only the first row, by ``order``, of each group; ``groups`` has _row and group."""
-    groups = store(groups.join(docs.select("_row", "doc_id"), "_row"))
-    first = groups.groupBy("group").agg(F.min_by("_row", F.struct(*order, "_row")).alias("_row"))
-    dropped = store(groups.join(first, "_row", "left_anti").select("_row"))
-    return docs.join(dropped, "_row", "left_anti").drop("_row")
+    """Numbered ``docs`` with only the first row, by ``order``, of each group; ``groups`` has row and group."""
+    groups = store(groups.join(docs.select("row", "doc.doc_id"), "row"))
+    first = groups.groupBy("group").agg(F.min_by("row", F.struct(*order, "row")).alias("row"))
+    dropped = store(groups.join(first, "row", "left_anti").select("row"))
+    return docs.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of equal texts: one with the largest doc_id, or with none if all are null."""
     store = table_store(spark, "repeats")
     docs = _number_rows(docs, store)
-    found = queries.find_repeats(spark, docs.select(F.col("_row").alias("doc_id"), "text")).filter("group_size > 1")
-    groups = found.select(F.col("doc_id").alias("_row"), F.col("keep_id").alias("group"))
+    found = queries.find_repeats(spark, docs.select(F.col("row").alias("doc_id"), "doc.text")).filter("group_size > 1")
+    groups = found.select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
     return _keep_first(docs, groups, [F.col("doc_id").isNull(), F.bitwise_not("doc_id")], store)
 
 
@@ -48,8 +49,8 @@ def drop_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """One row of each group with similar fingerprints: one with the smallest doc_id, or with none if all are null."""
     store = table_store(spark, "similar")
     docs = _number_rows(docs, store)
-    found = simhash.near_duplicates(docs.select(F.col("_row").alias("doc_id"), "text"), queries.SHINGLE_WORDS, queries.MAX_BITS, store)
-    groups = found.select(F.col("doc_id").alias("_row"), F.col("component_id").alias("group"))
+    found = simhash.near_duplicates(docs.select(F.col("row").alias("doc_id"), "doc.text"), queries.SHINGLE_WORDS, queries.MAX_BITS, store)
+    groups = found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group"))
     return _keep_first(docs, groups, [F.col("doc_id").isNull(), F.col("doc_id")], store)
 
 
@@ -59,8 +60,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place of each piece of text in training sequences."""
-    return queries.pack_documents(spark, docs)
+    """Training sequences: their documents and the token ids of all pieces, ready to train on."""
+    return queries.training_sequences(spark, docs)
 
 
 STAGES = [

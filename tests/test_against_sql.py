@@ -6,7 +6,7 @@ import pytest
 
 from compare import diff, duck, rows_of_spark, rows_of_sql
 from urbanair.plans import (air, air_sql, export, feeds, feeds_sql, geo, geo_sql, live, traffic,
-                            traffic_sql, training, training_sql)
+                            traffic_sql, training, training_sql, updates)
 
 CASES = {
     "read_raw_air": (air.read_raw_air, air_sql.READ_RAW_AIR_SQL),
@@ -64,6 +64,10 @@ CASES = {
     "pollution_by_traffic_class": (training.pollution_by_traffic_class,
                                    training_sql.POLLUTION_BY_TRAFFIC_CLASS_SQL),
     "holdout_model_error": (training.holdout_model_error, training_sql.HOLDOUT_MODEL_ERROR_SQL),
+    "daily_traffic_level": (traffic.daily_traffic_level, traffic_sql.DAILY_TRAFFIC_LEVEL_SQL),
+    "fill_air_gaps": (air.fill_air_gaps, air_sql.FILL_AIR_GAPS_SQL),
+    "traffic_pollution_lags": (training.traffic_pollution_lags, training_sql.TRAFFIC_POLLUTION_LAGS_SQL),
+    "update_station_models": (updates.update_station_models, training_sql.UPDATE_STATION_MODELS_SQL),
     "refresh_daily_traffic": (live.refresh_daily_traffic, feeds_sql.REFRESH_DAILY_TRAFFIC_SQL),
 }
 

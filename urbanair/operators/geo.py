@@ -62,6 +62,58 @@ def unlocated_stations(air_stations: DataFrame, gazetteer: DataFrame) -> DataFra
             .select("station", "road", "city"))
 
 
+def _segments(text: Column, length: Column, count: int) -> list[tuple[Column, Column]]:
+    """Start (from 1) and length of each of ``count`` pieces that a text of ``length`` characters is cut into."""
+    starts = [F.floor(length * i / count).cast("int") for i in range(count + 1)]
+    return [(starts[i] + 1, starts[i + 1] - starts[i]) for i in range(count)]
+
+
+def _within_edits(typed: DataFrame, addresses: DataFrame, edits: int) -> DataFrame:
+    """``typed, address, edits`` of all addresses within ``edits`` of a typed text.
+
+    An address is cut into one piece more than there are edits, so at least one piece stands unchanged in
+    the typed text, moved by no more than that many characters. Both sides meet on the address's length, the
+    piece's number and its text; no text is compared with all addresses.
+    """
+    pieces = [F.struct(F.lit(i).alias("piece"), F.substring("address", start, size).alias("part"))
+              for i, (start, size) in enumerate(_segments(F.col("address"), F.length("address"), edits + 1))]
+    known = addresses.select("address", F.length("address").alias("length"), F.inline(F.array(*pieces)))
+    shifts = F.sequence(F.lit(-edits), F.lit(edits))
+    lengths = typed.select("typed", F.explode(shifts).alias("longer")).select(
+        "typed", (F.length("typed") + F.col("longer")).alias("length")).where(F.col("length") >= 0)
+    pieces = [F.struct(F.lit(i).alias("piece"), start.alias("start"), size.alias("size"))
+              for i, (start, size) in enumerate(_segments(F.col("typed"), F.col("length"), edits + 1))]
+    asked = (lengths.select("typed", "length", F.inline(F.array(*pieces)))
+             .select("typed", "length", "piece", "start", "size", F.explode(shifts).alias("moved"))
+             .where((F.col("start") + F.col("moved") >= 1) & (F.col("start") + F.col("moved") + F.col("size") <= F.length("typed") + 1))
+             .select("typed", "length", "piece", F.substring("typed", F.col("start") + F.col("moved"), F.col("size")).alias("part")).distinct())
+    return (asked.join(known, ["length", "piece", "part"]).select("typed", "address").distinct()
+            .withColumn("edits", F.levenshtein("typed", "address", edits)).where(F.col("edits") >= 0))
+
+
+def suggest_addresses(typed: DataFrame, gazetteer: DataFrame, limit: int = 5) -> DataFrame:
+    """For each distinct ``typed`` text, the gazetteer address that needs the fewest edits to become it.
+
+    Gives ``typed, address, edits, lat, lon``; ties go to the first address in byte order. If every address
+    needs more than ``limit`` edits, all but ``typed`` are null. An edit inserts, deletes or replaces one
+    character. Few edits are tried first, since then addresses are compared by longer, rarer pieces.
+    """
+    addresses = store_table(gazetteer.select("address", "lat", "lon").dropDuplicates(["address"]), "addresses")
+    open_texts = store_table(typed.select("typed").where(F.col("typed").isNotNull()).distinct(), "typed_addresses")
+    found, edits = [], min(1, limit)
+    while True:
+        best = (_within_edits(open_texts, addresses, edits).groupBy("typed")
+                .agg(F.min(F.struct("edits", "address")).alias("best")).select("typed", "best.address", "best.edits"))
+        found.append(store_table(best, "suggested_addresses"))
+        open_texts = open_texts.join(found[-1], "typed", "left_anti")
+        if edits == limit:
+            break
+        edits = min(2 * edits + 1, limit)
+    for best in found:
+        open_texts = open_texts.unionByName(best, allowMissingColumns=True)
+    return open_texts.join(addresses, "address", "left").select("typed", "address", "edits", "lat", "lon")
+
+
 def station_distances(positions: DataFrame, stations: DataFrame) -> DataFrame:
     """Every (sensor position, station) pair with its haversine distance in km.
 

@@ -56,6 +56,14 @@ def ols_coefficients(examples: DataFrame, group_by: Sequence[str] = ()) -> DataF
         F.avg(y).alias("my"), F.var_pop(x1).alias("v1"), F.var_pop(x2).alias("v2"),
         F.covar_pop(x1, x2).alias("c12"), F.covar_pop(x1, y).alias("c1y"),
         F.covar_pop(x2, y).alias("c2y"))
+    return solve_moments(moments, group_by)
+
+
+def solve_moments(moments: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``*keys, intercept, w_weekday, w_class, n, mean_label`` from counts, means, variances and covariances.
+
+    x1 is the weekday, x2 the class and y the label: ``n, m1, m2, my, v1, v2, c12, c1y, c2y``.
+    """
     v1, v2, c12, c1y, c2y = (F.col(c) for c in ("v1", "v2", "c12", "c1y", "c2y"))
     k1, k2 = _is_constant(v1, F.col("m1")), _is_constant(v2, F.col("m2"))
     det = v1 * v2 - c12 * c12
@@ -70,7 +78,32 @@ def ols_coefficients(examples: DataFrame, group_by: Sequence[str] = ()) -> DataF
     return (moments.withColumns({"w_weekday": w1, "w_class": w2})
             .withColumn("intercept", F.col("my") - F.col("w_weekday") * F.col("m1")
                         - F.col("w_class") * F.col("m2"))
-            .select(*group_by, "intercept", "w_weekday", "w_class", "n", F.col("my").alias("mean_label")))
+            .select(*keys, "intercept", "w_weekday", "w_class", "n", F.col("my").alias("mean_label")))
+
+
+# Sums that a fit needs; those of several sets of examples add up to the sums of all.
+SUMS = ("n", "s1", "s2", "sy", "s11", "s12", "s22", "s1y", "s2y")
+
+
+def example_sums(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``*keys`` and the sums in ``SUMS`` of the examples of each key."""
+    x1, x2, y = F.col("weekday").cast("double"), F.col("intensity_class").cast("double"), F.col("label")
+    terms = dict(zip(SUMS, (F.lit(1.0), x1, x2, y, x1 * x1, x1 * x2, x2 * x2, x1 * y, x2 * y)))
+    return examples.groupBy(*keys).agg(*[F.sum(term).alias(name) for name, term in terms.items()])
+
+
+def solve_sums(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Least-squares models (see ``solve_moments``) of examples of which only the sums are left."""
+    n = F.col("n")
+
+    def covariance(product: str, one: str, other: str) -> Column:
+        # The numerator is a whole number for weekdays and classes, so a constant feature has variance 0.
+        return (n * F.col(product) - F.col(one) * F.col(other)) / (n * n)
+
+    pairs = {"v1": ("s11", "s1", "s1"), "v2": ("s22", "s2", "s2"), "c12": ("s12", "s1", "s2"), "c1y": ("s1y", "s1", "sy"), "c2y": ("s2y", "s2", "sy")}
+    moments = sums.select(*keys, F.col("n").cast("long").alias("n"), *[(F.col(s) / n).alias(m) for m, s in (("m1", "s1"), ("m2", "s2"), ("my", "sy"))],
+                          *[covariance(*of).alias(name) for name, of in pairs.items()])
+    return solve_moments(moments, keys)
 
 
 def score_examples(examples: DataFrame, model: LinearModel) -> DataFrame:

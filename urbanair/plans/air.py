@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urbanair.operators import air, daily, render
@@ -107,6 +107,25 @@ def daily_air_by_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.daily_air(load_prepared_air(spark, data_dir), by_pollutant=True)
 
 
+def fill_air_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A value for every day between the first and last measured one of each station and pollutant.
+
+    Days without a valid value lie on the straight line between the measured days around them; ``gap`` is
+    the number of days missing in a row, 0 on measured days.
+    """
+    measured = (load_prepared_air(spark, data_dir).groupBy("station", "measurement", "date")
+                .agg(F.avg(F.col("value").cast("double")).alias("value")))
+    by_date = Window.partitionBy("station", "measurement").orderBy("date")
+    spans = measured.withColumns({"next_value": F.lead("value").over(by_date),
+                                  "days": F.coalesce(F.date_diff(F.lead("date").over(by_date), "date"), F.lit(1))})
+    step = F.col("step")
+    return (spans.withColumn("step", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
+            .select("station", "measurement", F.date_add("date", step).alias("date"),
+                    F.when(step == 0, F.col("value"))
+                    .otherwise(F.col("value") + (F.col("next_value") - F.col("value")) * step / F.col("days")).alias("value"),
+                    F.when(step == 0, 0).otherwise(F.col("days") - 1).alias("gap")))
+
+
 def write_air_files(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                     legacy: bool = False) -> DataFrame:
     """Write air rows as 10-field pipe lines, one set per source month; read them back."""

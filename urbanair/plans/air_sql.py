@@ -148,3 +148,20 @@ SELECT file,
                  lpad(CAST(day AS VARCHAR), 2, '0'), value_text) AS line
 FROM legacy
 """
+
+FILL_AIR_GAPS_SQL = "WITH" + AIR_CTES + r""",
+measured AS (
+  SELECT station, measurement, date, avg(CAST(value AS DOUBLE)) AS value FROM air_rows GROUP BY station, measurement, date
+),
+all_days AS (
+  SELECT station, measurement, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+  FROM measured GROUP BY station, measurement
+)
+SELECT d.station, d.measurement, d.date,
+       CASE WHEN b.date = a.date THEN b.value
+            ELSE b.value + (a.value - b.value) * (d.date - b.date) / (a.date - b.date) END AS value,
+       CASE WHEN b.date = a.date THEN 0 ELSE a.date - b.date - 1 END AS gap
+FROM all_days d
+ASOF JOIN measured b ON b.station = d.station AND b.measurement = d.measurement AND b.date <= d.date
+ASOF JOIN measured a ON a.station = d.station AND a.measurement = d.measurement AND a.date >= d.date
+"""

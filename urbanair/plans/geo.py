@@ -38,6 +38,20 @@ def unlocated_stations(spark: SparkSession, data_dir: str) -> DataFrame:
                                   read_table(spark, data_dir, "gazetteer"))
 
 
+def suggest_station_addresses(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
+    """For each station that the gazetteer can't place, the closest address within ``limit`` edits, and its position."""
+    return suggest_addresses(unlocated_stations(spark, data_dir).select("station", F.concat_ws(" ", "road", "city").alias("typed")),
+                             read_table(spark, data_dir, "gazetteer"), limit)
+
+
+def suggest_addresses(stations: DataFrame, gazetteer: DataFrame, limit: int = 5) -> DataFrame:
+    """``station, typed, address, edits, lat, lon`` for the stations whose ``typed`` address the gazetteer lacks."""
+    unknown = store_table(stations.select("station", "typed").join(gazetteer.select(F.col("address").alias("typed")), "typed", "left_anti"),
+                          "unknown_addresses")
+    return (unknown.join(geo.suggest_addresses(unknown, gazetteer, limit), "typed", "left")
+            .select("station", "typed", "address", "edits", "lat", "lon"))
+
+
 def read_sensor_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sensor records with trimmed text, projected metres and WGS84 degrees."""
     return catalogs.read_sensor_points(read_table(spark, data_dir, "sensor_points"))

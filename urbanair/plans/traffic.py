@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from urbanair.functions import to_type
@@ -36,6 +36,13 @@ def traffic_rejects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.read.schema(rejects.schema).parquet(folder)
 
 
+def classified_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Every raw line once: prepared columns, and for rejected lines the ``reason`` and the raw id and time."""
+    rows = lookup.assign_station(traffic.classify_raw_traffic(raw), catalog)
+    return rows.withColumns({"date": F.to_date("ts"), "year": F.year("ts"), "month": F.month("ts"), "day": F.dayofmonth("ts")}).select(
+        *PREPARED_COLUMNS, "reason", *[F.when(F.col("reason").isNotNull(), F.col(c)).alias(c) for c in ("identif_raw", "ts_text")])
+
+
 def prepared_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Accepted raw rows with date parts and the station of their sensor."""
     accepted = traffic.accepted_traffic(raw)
@@ -90,6 +97,21 @@ def daily_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None =
     return daily.daily_traffic(prepared_readings(spark, data_dir, catalog_path))
 
 
+def daily_traffic_level(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
+    """Per station and day, the traffic of its readings relative to what is usual for the same sensors and hours.
+
+    A level of 1 is a usual day, also if only some sensors reported. Identifiers are taken as they are
+    written. Readings are first summed per hour, so the usual values meet far fewer rows.
+    """
+    valid = daily.valid_traffic(prepared_readings(spark, data_dir, catalog_path))
+    hours = store_table(valid.groupBy("station", "date", "identif", F.hour("ts").alias("hour"))
+                        .agg(F.count(F.lit(1)).alias("readings"), F.sum("intensity").alias("intensity")), "hourly_traffic")
+    usual = hours.groupBy("identif", "hour").agg((F.sum("intensity") / F.sum("readings")).alias("usual"))
+    return hours.join(usual, ["identif", "hour"]).groupBy("station", "date").agg(
+        F.sum("readings").alias("readings"),
+        F.try_divide(F.sum("intensity"), F.sum(F.col("readings") * F.col("usual"))).alias("level"))
+
+
 def traffic_lines(spark: SparkSession, data_dir: str, legacy: bool = False) -> DataFrame:
     """``file, line``: each prepared reading as a 12-field pipe line."""
     return prepared_readings(spark, data_dir).select("file", render.traffic_line(legacy).alias("line"))
@@ -113,12 +135,19 @@ def prepare_traffic_job(spark: SparkSession, data_dir: str, output_dir: str,
                         catalog_path: str | None = None) -> DataFrame:
     """The full preparation: typed readings, also as month files, and rejects beside them.
 
-    Writes ``readings/`` (pipe lines per source month) and ``rejects/`` (Parquet)
-    under ``output_dir``. Every raw line is in exactly one of them.
+    Writes ``readings/`` (pipe lines per source month), ``rejects/`` and ``counts/`` (lines and rejected,
+    both Parquet) under ``output_dir``. Every raw line is parsed once and is in exactly one of the first two;
+    the counts are taken on the way.
     """
-    readings = store_table(prepared_readings(spark, data_dir, catalog_path), "prepared_traffic")
+    counts = Observation("traffic lines")
+    lines = classified_traffic(read_table(spark, data_dir, "traffic_raw"), sensor_catalog_of(spark, data_dir, catalog_path))
+    lines = store_table(lines.observe(counts, F.count(F.lit(1)).alias("lines"), F.count("reason").alias("rejected")), "prepared_traffic")
+    readings = lines.where(F.col("reason").isNull()).select(*PREPARED_COLUMNS)
     sinks.write_lines(readings.select("file", render.traffic_line().alias("line")), f"{output_dir}/readings")
-    traffic_rejects(spark, data_dir, f"{output_dir}/rejects")
+    rejects = lines.where(F.col("reason").isNotNull())
+    (rejects.select(F.col("identif_raw").alias("identif"), F.col("ts_text").alias("ts"), "file", "reason")
+     .write.mode("errorifexists").parquet(f"{output_dir}/rejects"))
+    spark.createDataFrame([(counts.get["lines"], counts.get["rejected"])], "lines long, rejected long").write.parquet(f"{output_dir}/counts")
     return readings
 
 

@@ -96,6 +96,13 @@ FROM prepared WHERE error = 'N' AND station IS NOT NULL
 GROUP BY station, date
 """
 
+DAILY_TRAFFIC_LEVEL_SQL = TRAFFIC_CTES + r""",
+valid AS (SELECT *, hour(ts) AS hour FROM prepared WHERE error = 'N' AND station IS NOT NULL),
+usual AS (SELECT identif, hour, avg(intensity) AS usual FROM valid GROUP BY identif, hour)
+SELECT station, date, count(*) AS readings, sum(intensity) / nullif(sum(usual), 0) AS level
+FROM valid JOIN usual USING (identif, hour) GROUP BY station, date
+"""
+
 _LINE = r"""
 concat_ws('|', identif, {year}, lpad(CAST(month AS VARCHAR), 2, '0'), lpad(CAST(day AS VARCHAR), 2, '0'),
           CAST(intensity AS VARCHAR), CAST(occupation AS VARCHAR), CAST(load AS VARCHAR),

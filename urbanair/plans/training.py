@@ -64,6 +64,23 @@ def pollution_by_traffic_class(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("label").alias("min_value_air"), F.max("label").alias("max_value_air")))
 
 
+def traffic_pollution_lags(spark: SparkSession, data_dir: str, max_lag: int = 7) -> DataFrame:
+    """Per station and pollutant, how a day's traffic correlates with the pollution 0 to ``max_lag`` days later.
+
+    ``r`` is null with fewer than three pairs of days, or if one side never changes.
+    """
+    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
+    traffic_days = (daily.daily_traffic(prepared_readings(spark, data_dir)).select("station", "date", "intensity", lags)
+                    .withColumn("date", F.date_add("date", F.col("lag"))))
+    pairs = daily.join_daily(daily.daily_air(load_prepared_air(spark, data_dir), by_pollutant=True), traffic_days)
+    x, y = F.col("intensity").cast("double"), F.col("value_air").cast("double")
+    varied = (F.count(F.lit(1)) >= 3) & (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return pairs.groupBy("station", "measurement", "lag").agg(
+        F.max("product").alias("product"), F.count(F.lit(1)).alias("pairs"),
+        F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr(x, y)))).alias("r")).select(
+        "station", "measurement", "product", "lag", "pairs", "r")
+
+
 def _examples(spark: SparkSession, data_dir: str, stations: Sequence[str] | None) -> DataFrame:
     return model.training_features(daily_pollution_traffic(spark, data_dir, stations)
                                    if stations is not None else daily_air_traffic(spark, data_dir))

@@ -153,3 +153,29 @@ EXPORT_FACT_DOCUMENTS_SQL = _DAILY + r"""
 SELECT 'traffic' AS collection, count(*) AS documents FROM prepared
 UNION ALL SELECT 'air', count(*) FROM air_rows
 """
+
+TRAFFIC_POLLUTION_LAGS_SQL = _DAILY + r""",
+day_pairs AS (
+  SELECT a.station, a.measurement, a.product, l.lag, t.intensity, CAST(a.value_air AS DOUBLE) AS value_air
+  FROM (SELECT station, measurement, max(product) AS product, date, sum(value) AS value_air
+        FROM air_rows GROUP BY station, measurement, date) a, range(8) l(lag), traffic_days t
+  WHERE t.station = a.station AND a.date = t.date + CAST(l.lag AS INTEGER)
+)
+SELECT station, measurement, max(product) AS product, lag, count(*) AS pairs,
+       CASE WHEN count(*) >= 3 AND min(intensity) < max(intensity) AND min(value_air) < max(value_air)
+            THEN corr(intensity, value_air) END AS r
+FROM day_pairs GROUP BY station, measurement, lag
+"""
+
+UPDATE_STATION_MODELS_SQL = _DAILY + r""",
+months AS (SELECT DISTINCT station, date_trunc('month', date) AS month FROM features),
+examples AS (
+  SELECT m.station, m.month, f.label, f.weekday, f.intensity_class
+  FROM months m JOIN features f ON f.station = m.station AND f.date < m.month
+),
+""" + _FIT.format(group="station, month,", group_by="GROUP BY station, month") + r"""
+SELECT m.station, CAST(m.month AS DATE) AS month, m.n AS train_days, m.intercept, m.w_weekday, m.w_class, count(*) AS days,
+       avg(pow(f.label - (m.intercept + m.w_weekday * f.weekday + m.w_class * f.intensity_class), 2)) AS mse
+FROM model m JOIN features f ON f.station = m.station AND date_trunc('month', f.date) = m.month
+GROUP BY ALL
+"""
