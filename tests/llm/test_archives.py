@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import struct
 
+import numpy as np
 import zstandard
 from pyspark.sql import functions as F
 
@@ -58,3 +59,17 @@ def test_damage_is_reported():
     frame = zstandard.compress(good)
     assert [bool(row.get("problem")) for row in archives.read_archive(frame + frame[:-5])] == [False, True]
     assert [bool(row.get("problem")) for row in archives.read_archive(frame + b"\x00" * 20)] == [False, True]
+
+
+def test_large_pages_start_new_files(spark, tmp_path, monkeypatch):
+    """Made-up pages that can't be compressed."""
+    monkeypatch.setattr(archives, "FILE_BYTES", 1 << 20)
+    rng = np.random.default_rng(1)
+    payloads = {n: rng.bytes(int(size)) for n, size in enumerate(rng.integers(0, 600_000, 30))}
+    pages = spark.createDataFrame([(n, None, bytearray(payload), None) for n, payload in payloads.items()],
+                                  "page_id long, url string, payload binary, refers_to long").coalesce(1)
+    archives.write_archives(pages, str(tmp_path / "out"))
+    files = [path for path in (tmp_path / "out").iterdir() if path.name.startswith("part")]
+    assert len(files) > 4 and max(path.stat().st_size for path in files) < 2 << 20
+    found = archives.read_archives(spark, str(tmp_path / "out")).collect()
+    assert {row["record_id"]: bytes(row["payload"]) for row in found} == payloads and not any(row["problem"] for row in found)

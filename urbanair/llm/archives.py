@@ -25,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 # Smaller payloads are always stored in full.
 MIN_REVISIT_BYTES = 1000
-# Records in a file, so that one task can hold a file.
-FILE_RECORDS = 4000
+# Most records in a file, and the compressed bytes after which a new one starts, so that one task can hold a file.
+FILE_RECORDS, FILE_BYTES = 4000, 64 << 20
 # Payloads, and bytes of each, that the dictionary is trained on; its size.
 DICTIONARY_PAYLOADS, DICTIONARY_PAYLOAD_BYTES, DICTIONARY_BYTES = 400, 32_768, 32_768
 _DICTIONARY_MAGIC = 0x184D2A5D
@@ -156,17 +156,20 @@ def write_archives(records: DataFrame, path: str) -> None:
         trained = zstandard.ZstdCompressionDict(dictionary)
         # The text writer puts an empty frame after each row. None may occur within a record.
         encoders = [zstandard.ZstdCompressor(level, dict_data=trained) for level in (3, 1, 6, 9)]
-        leader, written = struct.pack("<II", _DICTIONARY_MAGIC, len(dictionary)) + dictionary, 0
+        leader, written, size = struct.pack("<II", _DICTIONARY_MAGIC, len(dictionary)) + dictionary, 0, 0
         for batch in batches:
             for begin in range(0, batch.num_rows, 500):
                 frames = []
                 for row in batch.slice(begin, 500).to_pylist():
+                    if size > FILE_BYTES:  # the writer starts a file after so many rows, so fill this one with empty frames
+                        frames += [b""] * (-written % FILE_RECORDS)
+                        written, size = 0, 0
                     if written % FILE_RECORDS == 0:
                         frames.append(leader)
                         written += 1
                     record = format_record(row["page_id"], row["url"], row["payload"], row["refers_to"], date)
                     frames.append(next(f for e in encoders if _EMPTY_FRAME not in (f := e.compress(record))))
-                    written += 1
+                    written, size = written + 1, size + len(frames[-1])
                 yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], ["frame"])
 
     (records.select("page_id", "url", "payload", "refers_to").mapInArrow(compress, "frame binary")
