@@ -12,10 +12,7 @@ from urbanair.operators import model, text
 from urbanair.plans import geo, live, traffic, training
 from urbanair.sources.tables import read_table
 from urbanair.streaming.upsert import read_upserted, upsert_writer
-from urbanair.streaming.versions import SummedTable, complete_folders
-
-SUMS = "word string, count bigint"
-
+from urbanair.streaming.versions import ServedTable, complete_folders
 
 def growing_tables(spark, source: str, folder, topic: str, parts: int):
     """``source``'s tables with an empty ``topic`` folder, and a function that adds its next part."""
@@ -30,27 +27,38 @@ def growing_tables(spark, source: str, folder, topic: str, parts: int):
     return arrive
 
 
-def test_replayed_batches_count_once(spark, tmp_path):
-    folder = str(tmp_path / "table")
-    table = SummedTable(folder, ["word"])
-    table.replace(spark.createDataFrame([("a", 1)], SUMS))
-    for batch, rows in [(0, [("a", 2), ("b", 1)]), (0, [("a", 2), ("b", 1)]), (1, [("b", 5)])]:
-        table.add(spark.createDataFrame(rows, SUMS), batch)
-    # The job restarts and repeats its last batch.
-    restarted = SummedTable(folder, ["word"])
-    restarted.add(spark.createDataFrame([("b", 5)], SUMS), 1)
-    assert {tuple(r) for r in restarted.read(spark).collect()} == {("a", 3), ("b", 6)}
+def served_table(folder, parts=8):
+    return ServedTable(folder, ["word"], ["old", "live"], {"count": "old + live"}, parts)
 
 
-def test_superseded_versions_go(spark, tmp_path):
+def test_replayed_batches_count_once(spark, tmp_path):
+    folder = str(tmp_path / "table")
+    table = served_table(folder)
+    table.merge(spark.createDataFrame([("a", 1), (None, 4)], "word string, old bigint"))
+    live = "word string, live bigint"
+    for rows in ([("a", 2), ("b", 1)], [("a", 2), ("b", 1)], [("b", 6)]):
+        table.merge(spark.createDataFrame(rows, live))
+    # The job restarts and repeats its last batch, then gets one without rows.
+    restarted = served_table(folder)
+    restarted.merge(spark.createDataFrame([("b", 6)], live))
+    restarted.merge(spark.createDataFrame([], live))
+    assert {tuple(r) for r in restarted.read(spark).select("word", "old", "live", "count").collect()} == {("a", 1, 2, 3), ("b", 0, 6, 6), (None, 4, 0, 4)}
+
+
+def test_changes_rewrite_only_the_parts_they_touch(spark, tmp_path):
     folder = str(tmp_path / "table")
-    table = SummedTable(folder, ["word"])
-    for batch in range(6):
-        table.add(spark.createDataFrame([("a", 1)], SUMS), batch)
-        assert len(complete_folders(spark, folder)) <= 2
+    table = served_table(folder)
+    table.merge(spark.createDataFrame([(f"w{n}", n) for n in range(100)], "word string, old bigint"))
+    before = set(table.read(spark).inputFiles())
+    for count in range(1, 6):
+        table.merge(spark.createDataFrame([("w5", count)], "word string, live bigint"))
+        assert len(set(table.read(spark).inputFiles()) - before) == 1
     table.finish(spark)
-    assert len(complete_folders(spark, folder)) == 1
-    assert [tuple(r) for r in table.read(spark).collect()] == [("a", 6)]
+    # Seven parts as first written, and the changed one once.
+    stored = [name for _, _, names in os.walk(f"{folder}/data") for name in names if name.endswith(".parquet")]
+    assert len(before) == len(stored) == 8
+    assert {tuple(r) for r in table.read(spark).where("live > 0").select("word", "count").collect()} == {("w5", 10)}
+    assert table.read(spark).count() == 100
 
 
 def test_upserts_read_few_folders_after_many_batches(spark, tmp_path):

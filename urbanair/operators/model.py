@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from urbanair.functions import intensity_class, weekday
 
-FEATURES = ("weekday", "intensity_class")
 # A feature whose variance is at most this share of its squared mean (plus one)
 # is treated as constant and gets weight 0.
 CONSTANT_TOLERANCE = 1e-12

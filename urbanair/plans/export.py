@@ -30,7 +30,8 @@ def export_daily_documents(spark: SparkSession, data_dir: str,
         F.col("value_air").cast("double").alias("value_air"), "year", "month", "day",
         "intensity", "station")
     sinks.write_collection(docs, target, fmt)
-    return (sinks.read_collection(spark, target, fmt, schema=DAILY_SCHEMA)
+    empty = docs.isEmpty() and spark.read.format(fmt).schema(DAILY_SCHEMA).load(target).isEmpty()
+    return (sinks.read_collection(spark, target, fmt, schema=DAILY_SCHEMA if empty else None)
             .select("station", "year", "month", "day", "value_air", "intensity"))
 
 

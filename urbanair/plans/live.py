@@ -24,7 +24,7 @@ from urbanair.sources.tables import read_table
 from urbanair.streaming import jobs
 from urbanair.streaming.sources import MESSAGE_SCHEMA, read_stored_feed
 from urbanair.streaming.upsert import read_upserted
-from urbanair.streaming.versions import SummedTable, add_up
+from urbanair.streaming.versions import ServedTable
 
 DRAIN = {"availableNow": True}
 SCORE_COLUMNS = ("station", "date", "intensity", "weekday", "intensity_class", "value_air")
@@ -70,15 +70,10 @@ def serve_word_counts(spark: SparkSession, data_dir: str, work_dir: str | None =
     work = work_dir or new_job_dir(spark, "served_word_counts")
     first_live_day = F.to_date(F.lit(cutoff))
     archived = archive_text_stream(spark, data_dir, work).where(F.col("ingest_date") < first_live_day)
-    table = SummedTable(f"{work}/served_from_{cutoff}/table", ["word"])
+    table = ServedTable(f"{work}/served_from_{cutoff}/table", ["word"], ["batch_count", "live_count"], {"count": "batch_count + live_count"})
+    table.merge(text.word_counts(archived).withColumnRenamed("count", "batch_count"))
     messages = read_stored_feed(spark, data_dir, "text_feed").where(F.to_date("ts") >= first_live_day)
     _run(jobs.start_live_word_counts(messages, table, f"{work}/served_from_{cutoff}/checkpoint", DRAIN))
-    served = text.word_counts(archived).select("word", F.col("count").alias("batch_count"),
-                                               F.lit(0).cast("bigint").alias("live_count"), "count")
-    if table.exists(spark):
-        live = table.read(spark).where("live_count > 0").select("word", F.col("live_count").alias("count"))
-        served = add_up(served.unionByName(jobs.live_word_counts(live)), ["word"])
-    table.replace(served)
     table.finish(spark)
     return table.read(spark).select("word", "batch_count", "live_count", "count")
 
@@ -104,12 +99,14 @@ def refresh_daily_traffic(spark: SparkSession, data_dir: str, work_dir: str | No
     """The monthly files' daily traffic totals, brought up to date with the readings of the topic.
 
     The files are summed when the stored table is first made; later runs with the same
-    ``work_dir`` only add new messages, each to its own reading date however late it is.
+    ``work_dir`` only take in new messages, each on its own reading date however late it is.
     """
     work = work_dir or new_job_dir(spark, "refreshed_daily_traffic")
-    table = SummedTable(f"{work}/table", ["station", "date"])
+    values = ["file_intensity", "file_readings", "live_intensity", "live_readings"]
+    table = ServedTable(f"{work}/table", ["station", "date"], values,
+                        {"intensity": "file_intensity + live_intensity", "readings": "file_readings + live_readings"})
     if not table.exists(spark):
-        table.replace(daily_traffic(spark, data_dir))
+        table.merge(daily_traffic(spark, data_dir).withColumnsRenamed({"intensity": "file_intensity", "readings": "file_readings"}))
     _run(jobs.start_daily_refresh(read_stored_feed(spark, data_dir, "traffic_feed"), table, f"{work}/checkpoint", DRAIN))
     table.finish(spark)
     return table.read(spark).select("station", "date", "intensity", "readings")
@@ -161,10 +158,9 @@ def score_traffic_stream_saved_model(spark: SparkSession, data_dir: str, work_di
 
 
 def traffic_feed_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Quarantine the traffic topic's malformed messages with the reason, and read them back."""
-    work = work_dir or new_job_dir(spark, "feed_rejects")
-    _run(jobs.start_rejects(read_stored_feed(spark, data_dir, "traffic_feed"), f"{work}/rejects",
-                            f"{work}/rejects_checkpoint", DRAIN))
+    """Score the traffic topic with the stored models, and read back the malformed messages put aside beside the scores."""
+    work = work_dir or new_job_dir(spark, "saved_model_stream")
+    score_traffic_stream_saved_model(spark, data_dir, work)
     return spark.read.schema("offset long, value string, reason string").parquet(f"{work}/rejects")
 
 

@@ -15,6 +15,8 @@ from urbanair.sources.tables import read_table
 PREPARED_COLUMNS = ("identif", "ts", "date", "year", "month", "day", "intensity", "occupation",
                     "load", "type", "velocity", "error", "integration", "station", "file")
 
+REJECTS_SCHEMA = "identif string, ts string, file string, reason string"
+
 
 def sensor_catalog_of(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """The stored catalog at ``catalog_path`` (from ``build_sensor_catalog``), else a fresh one."""
@@ -29,11 +31,10 @@ def read_raw_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_rejects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the raw lines that cannot become readings, with the first failing check, and read them back."""
-    folder = output_dir or new_job_dir(spark, "traffic_rejects")
-    rejects = traffic.traffic_rejects(read_table(spark, data_dir, "traffic_raw"))
-    rejects.write.mode("errorifexists").parquet(folder)
-    return spark.read.schema(rejects.schema).parquet(folder)
+    """Prepare the traffic files (see ``prepare_traffic_job``) and read back the lines that could not become readings."""
+    folder = output_dir or new_job_dir(spark, "traffic")
+    prepare_traffic_job(spark, data_dir, folder)
+    return spark.read.schema(REJECTS_SCHEMA).parquet(f"{folder}/rejects")
 
 
 def classified_traffic(raw: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -23,35 +23,35 @@ DEFAULT_STATIONS = ("28079004",)
 
 
 def _daily_join(spark: SparkSession, data_dir: str, stations: Sequence[str] | None,
-                by_pollutant: bool = False) -> DataFrame:
+                by_pollutant: bool = False, catalog_path: str | None = None) -> DataFrame:
     air_days = daily.daily_air(daily.for_stations(load_prepared_air(spark, data_dir), stations),
                                by_pollutant)
-    traffic_days = daily.daily_traffic(daily.for_stations(prepared_readings(spark, data_dir), stations))
+    traffic_days = daily.daily_traffic(daily.for_stations(prepared_readings(spark, data_dir, catalog_path), stations))
     return daily.join_daily(air_days, traffic_days)
 
 
-def daily_air_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_air_traffic(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Daily pollution and valid traffic totals for every station-day having both."""
-    return _daily_join(spark, data_dir, None).select("station", "date", "value_air", "intensity")
+    return _daily_join(spark, data_dir, None, catalog_path=catalog_path).select("station", "date", "value_air", "intensity")
 
 
-def daily_air_traffic_by_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_air_traffic_by_pollutant(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Each pollutant's daily value next to the day's valid traffic total."""
-    return (_daily_join(spark, data_dir, None, by_pollutant=True)
+    return (_daily_join(spark, data_dir, None, by_pollutant=True, catalog_path=catalog_path)
             .select("station", "measurement", "product", "date", "value_air", "intensity"))
 
 
 def daily_pollution_traffic(spark: SparkSession, data_dir: str,
-                            stations: Sequence[str] = DEFAULT_STATIONS) -> DataFrame:
+                            stations: Sequence[str] = DEFAULT_STATIONS, catalog_path: str | None = None) -> DataFrame:
     """For the chosen stations: daily pollution and valid traffic where both exist."""
-    return (_daily_join(spark, data_dir, stations)
+    return (_daily_join(spark, data_dir, stations, catalog_path=catalog_path)
             .select("station", "date", F.year("date").alias("year"), F.month("date").alias("month"),
                     F.dayofmonth("date").alias("day"), "value_air", "intensity"))
 
 
-def training_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def training_features(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Model examples for every station-day: label, weekday and traffic class."""
-    return model.training_features(daily_air_traffic(spark, data_dir))
+    return model.training_features(daily_air_traffic(spark, data_dir, catalog_path))
 
 
 def pollution_by_traffic_class(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,13 @@ def pollution_by_traffic_class(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.min("label").alias("min_value_air"), F.max("label").alias("max_value_air")))
 
 
-def traffic_pollution_lags(spark: SparkSession, data_dir: str, max_lag: int = 7) -> DataFrame:
+def traffic_pollution_lags(spark: SparkSession, data_dir: str, max_lag: int = 7, catalog_path: str | None = None) -> DataFrame:
     """Per station and pollutant, how a day's traffic correlates with the pollution 0 to ``max_lag`` days later.
 
     ``r`` is null with fewer than three pairs of days, or if one side never changes.
     """
     lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
-    traffic_days = (daily.daily_traffic(prepared_readings(spark, data_dir)).select("station", "date", "intensity", lags)
+    traffic_days = (daily.daily_traffic(prepared_readings(spark, data_dir, catalog_path)).select("station", "date", "intensity", lags)
                     .withColumn("date", F.date_add("date", F.col("lag"))))
     pairs = daily.join_daily(daily.daily_air(load_prepared_air(spark, data_dir), by_pollutant=True), traffic_days)
     x, y = F.col("intensity").cast("double"), F.col("value_air").cast("double")
@@ -179,9 +179,9 @@ def holdout_model_error(spark: SparkSession, data_dir: str, cut: str = "2024-07-
     return model.holdout_error(store_table(training_features(spark, data_dir), "examples"), cut)
 
 
-def per_station_models(spark: SparkSession, data_dir: str, min_rows: int = 5) -> DataFrame:
+def per_station_models(spark: SparkSession, data_dir: str, min_rows: int = 5, catalog_path: str | None = None) -> DataFrame:
     """One least-squares model per station with at least ``min_rows`` training days."""
-    return model.fit_per_group(store_table(training_features(spark, data_dir), "examples"), ["station"], min_rows)
+    return model.fit_per_group(store_table(training_features(spark, data_dir, catalog_path), "examples"), ["station"], min_rows)
 
 
 def daily_feed_traffic(messages: DataFrame, stations: Sequence[str] | None = None) -> DataFrame:

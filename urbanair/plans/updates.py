@@ -51,6 +51,6 @@ def update_models(spark: SparkSession, examples: DataFrame, folder: str) -> Data
     return months.agg(F.count(F.lit(1)).alias("days"), F.avg(F.pow(F.col("label") - predicted, 2)).alias("mse")).select(*RESULT_COLUMNS)
 
 
-def update_station_models(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+def update_station_models(spark: SparkSession, data_dir: str, folder: str | None = None, catalog_path: str | None = None) -> DataFrame:
     """Every month of the tables as an update of the models before it; ``folder`` keeps the newest models."""
-    return update_models(spark, training_features(spark, data_dir), folder or new_job_dir(spark, "station_models"))
+    return update_models(spark, training_features(spark, data_dir, catalog_path), folder or new_job_dir(spark, "station_models"))

@@ -130,7 +130,7 @@ def _typed_fields(p: Column) -> Column:
 def parse_traffic_lines(messages: DataFrame) -> DataFrame:
     """Split 12-field pipe messages; ``reason`` says why a message is unusable.
 
-    Keeps ``offset`` and the raw ``value``. ``reason`` is ``fields`` (not 12
+    Keeps ``offset``, the raw ``value`` and, if there is one, ``arrival``. ``reason`` is ``fields`` (not 12
     fields), ``number`` (a numeric field is not an integer) or ``date`` (no real
     day); null for well-formed readings. Each line is split and typed once
     per row (see ``functions.let``), also where a filter on ``reason`` is
@@ -138,7 +138,8 @@ def parse_traffic_lines(messages: DataFrame) -> DataFrame:
     """
     parts = F.split(strip_message_end(F.col("value")), r"\|", -1)
     reading = let(parts, lambda p: let(_typed_fields(p), _reading))
-    return messages.select("offset", "value", reading.alias("r")).select("offset", "value", "r.*")
+    kept = [c for c in ("offset", "value", "arrival") if c in messages.columns]
+    return messages.select(*kept, reading.alias("r")).select(*kept, "r.*")
 
 
 READING_COLUMNS = ("offset", "identif", "date", "year", "month", "day", "intensity",

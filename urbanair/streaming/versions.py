@@ -1,21 +1,27 @@
-"""A stored table that every change replaces as a whole, so that readers never merge.
+"""A stored table with one row per key, of which a change rewrites only the parts it touches.
 
-Each version is a folder ``<batch>-<sequence>``, and the greatest complete one is the table.
-A micro-batch adds its sums to the newest version of an earlier batch: a batch replayed
-after a failure starts from the same rows again and counts once. The version that a batch
-started from stays until the next batch is stored; older ones made in the same run go.
-One job writes the table at a time.
+Rows are dealt into parts by a hash of their key. A change writes new files for the parts that its keys
+fall in, and then a short list of the files that count now: one path per part. Readers take the newest
+complete list, so they see a change as a whole or not at all, and never merge rows.
+
+Changes carry new values, not additions, as the state of a stream gives them. So a micro-batch that is
+replayed after a failure changes nothing. Files that a list replaced stay until the next change, for readers
+under way, and then go if the same run wrote them. One job at a time changes a table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Batch number of the rows a table starts with, before the first micro-batch.
-START = -1
+from urbanair.session import store_table
+
+PARTS = 64
+# Stands for the files of a table that started without rows.
+NO_PART = -1
 
 
 def _path(spark: SparkSession, path: str):
@@ -39,66 +45,66 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     files.delete(handle, True)
 
 
-class SummedTable:
-    """A versioned table with one row per key, whose other columns are sums."""
+class ServedTable:
+    """A table with the columns ``keys``, whole-number ``values`` and ``totals``, which are SQL expressions of the values."""
 
-    def __init__(self, folder: str, keys: Sequence[str]):
-        self.folder, self.keys = folder, list(keys)
-        self._written: list[str] = []
+    def __init__(self, folder: str, keys: Sequence[str], values: Sequence[str], totals: Mapping[str, str], parts: int = PARTS):
+        self.folder, self.keys, self.values, self.totals, self.parts = folder, list(keys), list(values), dict(totals), parts
+        self._written: set[str] = set()
+        self._replaced: set[str] = set()
 
-    def _latest(self, spark: SparkSession, before: int | None = None) -> str | None:
-        """Name of the newest version, or of the newest one of a batch earlier than ``before``."""
-        names = [n for n in complete_folders(spark, self.folder) if before is None or _batch(n) < before]
-        return names[-1] if names else None
+    def _paths(self, spark: SparkSession) -> dict[int, str]:
+        """The folder of each part that has rows."""
+        lists = complete_folders(spark, f"{self.folder}/lists")
+        return dict(spark.read.parquet(f"{self.folder}/lists/{lists[-1]}").select("part", "path").collect()) if lists else {}
 
     def exists(self, spark: SparkSession) -> bool:
-        return self._latest(spark) is not None
+        return bool(complete_folders(spark, f"{self.folder}/lists"))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The table as it is stored."""
-        return spark.read.parquet(f"{self.folder}/{self._latest(spark)}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the table, as of the latest batch; call it only while no batch is under way."""
-        latest = self._latest(rows.sparkSession)
-        self._store(rows, START if latest is None else _batch(latest), latest)
-
-    def add(self, sums: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch's ``sums`` to the table, once however often the batch is replayed."""
-        spark = sums.sparkSession
-        base = self._latest(spark, before=batch_id)
-        if base is not None:
-            sums = add_up(spark.read.parquet(f"{self.folder}/{base}").unionByName(sums), self.keys)
-        self._store(sums, batch_id, base)
+        return spark.read.parquet(*self._paths(spark).values())
+
+    def merge(self, changes: DataFrame) -> None:
+        """Set the values in ``changes``, which has the keys and some of the values, one row per key; new keys start at 0."""
+        spark = changes.sparkSession
+        part = F.pmod(F.xxhash64(*self.keys), F.lit(self.parts)).cast("int").alias("part")
+        changes = store_table(changes.select("*", part), "table_changes")
+        touched = [row["part"] for row in changes.select("part").distinct().collect()]
+        if not touched and self.exists(spark):
+            return
+        paths = self._paths(spark)
+        rows = changes
+        if old := [paths[number] for number in touched if number in paths]:
+            given = {c: f"new_{c}" for c in changes.columns if c in self.values}
+            rows = spark.read.parquet(*old).join(changes.drop("part").withColumnsRenamed(given), self.keys, "full")
+            rows = rows.withColumns({c: F.coalesce(new, c) for c, new in given.items()})
+        zero = F.lit(0).cast("bigint")
+        rows = rows.select(*self.keys, *[F.coalesce(c, zero).alias(c) if c in rows.columns else zero.alias(c) for c in self.values])
+        rows = rows.select("*", *[F.expr(total).alias(c) for c, total in self.totals.items()], part)
+        data = f"{self.folder}/data/{uuid.uuid4().hex}"
+        if touched:
+            rows.repartition("part").write.partitionBy("part").parquet(data)
+        else:
+            rows.drop("part").write.parquet(data)
+        new = {number: f"{data}/part={number}" for number in touched} or {NO_PART: data}
+        self._list(spark, paths | new)
+        for path in self._replaced & self._written:
+            remove_folder(spark, path)
+        self._written = self._written - self._replaced | set(new.values())
+        self._replaced = {paths[number] for number in touched if number in paths}
+
+    def _list(self, spark: SparkSession, paths: dict[int, str]) -> None:
+        lists = complete_folders(spark, f"{self.folder}/lists")
+        target = f"{self.folder}/lists/{1 + int(lists[-1] if lists else 0):012d}"
+        spark.createDataFrame(list(paths.items()), "part int, path string").coalesce(1).write.mode("overwrite").parquet(target)
 
     def writer(self, summarise: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
-        """A ``foreachBatch`` function adding what ``summarise`` makes of each batch."""
-        return lambda batch, batch_id: self.add(summarise(batch), batch_id)
-
-    def _store(self, rows: DataFrame, batch_id: int, base: str | None) -> None:
-        spark = rows.sparkSession
-        files, root = _path(spark, self.folder)
-        taken = [s.getPath().getName() for s in files.listStatus(root)] if files.exists(root) else []
-        sequence = 1 + max((int(n.split("-")[1]) for n in taken), default=0)
-        name = f"{batch_id + 1:012d}-{sequence:012d}"
-        rows.write.mode("errorifexists").parquet(f"{self.folder}/{name}")
-        for old in [n for n in self._written if n != base]:
-            remove_folder(spark, f"{self.folder}/{old}")
-            self._written.remove(old)
-        self._written.append(name)
+        """A ``foreachBatch`` function that merges what ``summarise`` makes of each batch of an update-mode stream."""
+        return lambda batch, batch_id: self.merge(summarise(batch))
 
     def finish(self, spark: SparkSession) -> None:
-        """Remove this run's superseded versions, once every batch of it is committed."""
-        for old in self._written[:-1]:
-            remove_folder(spark, f"{self.folder}/{old}")
-        self._written = self._written[-1:]
-
-
-def _batch(name: str) -> int:
-    return int(name.split("-")[0]) - 1
-
-
-def add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key with the sum of every other column."""
-    values = [c for c in rows.columns if c not in keys]
-    return rows.groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in values])
+        """Remove the last replaced files of this run, once nobody reads them."""
+        for path in self._replaced & self._written:
+            remove_folder(spark, path)
+        self._replaced = set()
