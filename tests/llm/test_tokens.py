@@ -86,8 +86,15 @@ def test_packing_places_every_token_once(spark, documents, store, tokenizer, tok
         parts = by_document[doc_id]
         assert np.frombuffer(b"".join(p["ids"] for p in parts), "<u4").tolist() == [*ids_of(tokenizer, text), 2]
         assert [p["length"] for p in parts[1:]] == [64] * (len(parts) - 1)
-    built = packing.build_sequences(spark.createDataFrame(packed, packing.pack_pieces(pieces, 64).schema)).collect()
-    assert sum(len(row["ids"]) for row in built) == sum(len(row["ids"]) for row in packed)
+    built = packing.build_sequences(pieces, 64, group_pieces=7).collect()
+    assert len({row["sequence_id"] for row in built}) == len(built)
+    found = []
+    for row in built:
+        assert len(row["ids"]) == 4 * sum(row["lengths"]) <= 256
+        ends = np.cumsum(row["lengths"]) * 4
+        found += [(str(doc_id), bytes(row["ids"][end - 4 * size: end])) for doc_id, size, end in zip(row["doc_ids"], row["lengths"], ends)]
+    want = [(str(row["doc_id"]), bytes(row["ids"])) for row in packed]
+    assert sorted(found) == sorted(want)
 
 
 def test_packing_needs_hardly_more_sequences_than_best_fit_decreasing():

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -29,6 +30,8 @@ from urbanair.llm.tokens import text_encoder
 
 # Pieces that are packed together in one task.
 GROUP_PIECES = 50_000
+# The same where their token ids are at hand too.
+SEQUENCE_GROUP_PIECES = 10_000
 _ROUNDS = 8
 _NONE = np.int64(1) << 40
 
@@ -102,6 +105,14 @@ def pack_lengths(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.nda
     return number, offset
 
 
+def _deal(pieces: DataFrame, capacity: int, group_pieces: int) -> tuple[DataFrame, int]:
+    """Pieces that leave room in a sequence, with the ``_group`` that they are packed in, and the number of groups."""
+    short = pieces.filter(F.col("length") < capacity)
+    groups = max(1, math.ceil(short.count() / group_pieces))
+    # Row numbers, since doc_ids can repeat.
+    return short.withColumn("_group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))), groups
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to ``pieces``, which have a ``length`` of 1 to ``capacity``.
 
@@ -109,8 +120,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
     travel along, so leave out what is not needed; columns with the new names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    short = pieces.filter(F.col("length") < capacity)
-    groups = max(1, math.ceil(short.count() / group_pieces))
+    short, groups = _deal(pieces, capacity, group_pieces)
     columns = pieces.columns
     schema = StructType([*pieces.schema.fields, StructField("sequence_id", LongType()), StructField("offset", LongType())])
 
@@ -119,20 +129,31 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
         group = group.select(columns).append_column("sequence_id", pa.array(number * groups + key[0].as_py()))
         return group.append_column("offset", pa.array(offset))
 
-    deal = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups))  # even for repeated ids
-    packed = short.withColumn("_group", deal).groupBy("_group").applyInArrow(pack, schema)
+    packed = short.groupBy("_group").applyInArrow(pack, schema)
     alone = pieces.filter(F.col("length") >= capacity).select(
         "*", (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     return packed.unionByName(alone)
 
 
-def build_sequences(packed: DataFrame) -> DataFrame:
-    """Training sequences: sequence_id, the documents of its pieces (doc_ids) and their ids one after the other.
+def build_sequences(pieces: DataFrame, capacity: int, group_pieces: int = SEQUENCE_GROUP_PIECES) -> DataFrame:
+    """Training sequences: sequence_id, the documents of its pieces (doc_ids), their lengths, and all ids in a row.
 
-    The ids are little-endian 32-bit integers. ``lengths`` tells the pieces apart. A piece without doc_id
-    has a null in doc_ids.
+    ``pieces`` (see ``cut_documents``) should be a stored table. Sequences are put together in the task that packs
+    them, so the token ids are shuffled once, and those of full pieces not at all. The ids are little-endian 32-bit
+    integers. A piece without doc_id has a null in doc_ids.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("parts")
-    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
-    return packed.groupBy("sequence_id").agg(parts).select(
-        "sequence_id", F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"), joined.alias("ids"))
+    short, groups = _deal(pieces.select("doc_id", "length", "ids"), capacity, group_pieces)
+
+    def build(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+        number, offset = pack_lengths(group["length"].to_numpy(), capacity)
+        order = np.lexsort((offset, number))
+        group = group.take(order).combine_chunks()
+        found, starts = np.unique(number[order], return_index=True)
+        ends = pa.array([*starts, len(order)], pa.int32())
+        doc_ids, lengths, ids = (pa.ListArray.from_arrays(ends, group[name].combine_chunks()) for name in ("doc_id", "length", "ids"))
+        return pa.table({"sequence_id": found * groups + key[0].as_py(), "doc_ids": doc_ids, "lengths": lengths, "ids": pc.binary_join(ids, b"")})
+
+    schema = "sequence_id long, doc_ids array<long>, lengths array<long>, ids binary"
+    alone = pieces.filter(F.col("length") >= capacity).select(
+        (-1 - F.monotonically_increasing_id()).alias("sequence_id"), F.array("doc_id").alias("doc_ids"), F.array("length").alias("lengths"), "ids")
+    return short.groupBy("_group").applyInArrow(build, schema).unionByName(alone)

@@ -43,11 +43,8 @@ def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 def training_sequences(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Sequences of up to 1,024 tokens that hold all ``documents`` (see ``packing.build_sequences``)."""
-    store = table_store(spark, "sequences")
-    pieces = store(packing.cut_documents(documents, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
-                   .withColumn("row", F.monotonically_increasing_id()))
-    places = packing.pack_pieces(pieces.select("row", "length"), SEQUENCE_TOKENS).drop("length")
-    return packing.build_sequences(pieces.join(places, "row"))
+    pieces = packing.cut_documents(documents, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    return packing.build_sequences(table_store(spark, "sequences")(pieces.select("doc_id", "length", "ids")), SEQUENCE_TOKENS)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
