@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from odd_texts import ODD_TEXTS
@@ -37,6 +39,32 @@ def test_odd_texts_and_missing_classes_have_scores(spark, documents):
         assert scores[0] == scores[1] == scores[2]
 
 
+def plain_score(text: str, model: toxicity.ToxicityModel) -> float:
+    """The score by its definition: n-grams of a word, words of a text and neutral words are averaged one by one."""
+    words = [word.decode() for word in text.encode().split()]
+    odds = 0.0
+    for word in words:
+        word = "\x02" + "".join(c.lower() for c in word).strip("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~") + "\x03"
+        found = []
+        for n in (3, 4):
+            for at in range(len(word) - n + 1):
+                code = 0
+                for char in word[at: at + n]:
+                    code = (code * 0x100000001B3 + ord(char)) % 2**64
+                found.append(model.weights[(code ^ code >> 29) * 0xD6E8FEB86659FD93 % 2**64 >> 47])
+        odds += sum(map(float, found)) / max(1, len(found))
+    return 1 / (1 + math.exp(-model.bias - odds / (len(words) + toxicity.NEUTRAL_WORDS)))
+
+
+def test_scores_follow_their_definition():
+    rng = np.random.default_rng(5)
+    model = toxicity.ToxicityModel(rng.normal(0, 20, toxicity.BUCKETS).astype(np.float32), -1.5)
+    texts = [text or "" for text in ODD_TEXTS] + ["Ärger, ÄRGER! --- ... ñandú 数据", "a\tb\x0bc\u00a0d e\r\n", "word " * 3000 + "(last)"]
+    texts = [text[:20000] for text in texts]
+    found = toxicity.score_texts(pa.array(texts), model)
+    assert np.allclose(found, [plain_score(text, model) for text in texts], atol=1e-6)
+
+
 def test_shares_of_a_text_add_up(documents):
     rows, buckets, shares = toxicity.text_features(pa.array([text or "" for text in ODD_TEXTS]))
     sums = np.bincount(rows, shares, len(ODD_TEXTS))

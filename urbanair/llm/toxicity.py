@@ -34,8 +34,8 @@ GRAM_LENGTHS = (3, 4)
 DIMENSIONS = 4
 EPOCHS, MIN_STEPS, BATCH = 12, 200, 256
 # Neutral words added to every text's mean, so that a few odd words alone don't decide a short text.
-NEUTRAL_WORDS = 20
-# Share by which every step shrinks the vectors: n-grams that don't matter stay near zero.
+NEUTRAL_WORDS = 60
+# Share by which the first step shrinks the vectors, later ones less: n-grams that don't matter stay near zero.
 DECAY = 0.01
 _MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _START, _END = "\x02", "\x03"
@@ -119,7 +119,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.nd
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     vectors, softmax, bias = params
     step, batches = 0, max(1, len(labels) // BATCH)
-    for _ in range(max(EPOCHS, MIN_STEPS // batches)):
+    epochs = max(EPOCHS, MIN_STEPS // batches)
+    for _ in range(epochs):
         for batch in np.array_split(rng.permutation(len(labels)), batches):
             size = starts[batch + 1] - starts[batch]
             at, owner = spans(starts[batch], size), np.repeat(np.arange(len(batch)), size)
@@ -132,12 +133,14 @@ def fit(rows: np.ndarray, buckets: np.ndarray, shares: np.ndarray, labels: np.nd
             error *= (weight[batch] / len(batch))[:, None]
             back = error @ softmax.T
             slope = np.stack([np.bincount(bucket, back[owner, d] * share, BUCKETS) for d in range(DIMENSIONS)], 1)
+            # Steps shrink to nothing: at full size, the last few can undo the whole training.
+            size_left = 1 - step / (epochs * batches)
             step += 1
-            vectors *= 1 - DECAY
+            vectors *= 1 - DECAY * size_left
             for param, gradient, (mean1, mean2) in zip(params, (slope, mean.T @ error, error.sum(0)), moments):
                 mean1 += 0.1 * (gradient - mean1)
                 mean2 += 0.01 * (gradient ** 2 - mean2)
-                param -= 0.02 * (mean1 / (1 - 0.9 ** step)) / (np.sqrt(mean2 / (1 - 0.99 ** step)) + 1e-8)
+                param -= 0.02 * size_left * (mean1 / (1 - 0.9 ** step)) / (np.sqrt(mean2 / (1 - 0.99 ** step)) + 1e-8)
     weights = np.where(known[:, None], vectors, 0) @ (softmax[:, 1] - softmax[:, 0]) * 100
     return ToxicityModel(weights.astype(np.float32), float(bias[1] - bias[0]))
 
