@@ -46,3 +46,14 @@ def for_stations(df: DataFrame, stations: Sequence[str] | None) -> DataFrame:
 def join_daily(air_days: DataFrame, traffic_days: DataFrame) -> DataFrame:
     """Station-days present in both tables (inner join on station and date)."""
     return air_days.join(traffic_days, ["station", "date"], "inner")
+
+
+def store_by_station_day(days: DataFrame, table: str, path: str, buckets: int) -> DataFrame:
+    """Store daily rows below ``path`` as the new catalog table ``table``, bucketed by station and date.
+
+    Tables with the same number of buckets join on both columns without a shuffle. The date is part of
+    the bucket, so a station with many rows is spread over all of them. Each bucket is one sorted file.
+    """
+    (days.repartition(buckets, "station", "date").write.bucketBy(buckets, "station", "date").sortBy("station", "date")
+     .option("path", path).saveAsTable(table))
+    return days.sparkSession.table(table)

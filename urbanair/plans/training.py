@@ -35,6 +35,26 @@ def daily_air_traffic(spark: SparkSession, data_dir: str, catalog_path: str | No
     return _daily_join(spark, data_dir, None, catalog_path=catalog_path).select("station", "date", "value_air", "intensity")
 
 
+def store_daily_tables(spark: SparkSession, data_dir: str, output_dir: str, suffix: str, buckets: int = 64,
+                       catalog_path: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Store the daily totals as catalog tables ``daily_air_<suffix>`` and ``daily_traffic_<suffix>``.
+
+    Analyses that join them many times then shuffle neither. Choose ``buckets`` so that one holds some
+    hundred megabytes at most.
+    """
+    air_days = daily.daily_air(load_prepared_air(spark, data_dir))
+    traffic_days = daily.daily_traffic(prepared_readings(spark, data_dir, catalog_path))
+    return (daily.store_by_station_day(air_days, f"daily_air_{suffix}", f"{output_dir}/daily_air", buckets),
+            daily.store_by_station_day(traffic_days, f"daily_traffic_{suffix}", f"{output_dir}/daily_traffic", buckets))
+
+
+def stored_daily_air_traffic(spark: SparkSession, data_dir: str, buckets: int = 8) -> DataFrame:
+    """``daily_air_traffic`` from newly stored daily tables, joined bucket by bucket."""
+    folder = new_job_dir(spark, "daily_tables")
+    tables = store_daily_tables(spark, data_dir, folder, folder.rsplit("/", 1)[-1], buckets)
+    return daily.join_daily(*tables).select("station", "date", "value_air", "intensity")
+
+
 def daily_air_traffic_by_pollutant(spark: SparkSession, data_dir: str, catalog_path: str | None = None) -> DataFrame:
     """Each pollutant's daily value next to the day's valid traffic total."""
     return (_daily_join(spark, data_dir, None, by_pollutant=True, catalog_path=catalog_path)
