@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from urbanair.streaming import jobs
+from urbanair.streaming.archive import MergedArchive, start_merged_archive
 from urbanair.streaming.final import start_final_predictions
 from urbanair.streaming.sources import read_messages
 
 # Jobs that need a table of stored models, and those that don't.
 SCORING_JOBS = ("score_traffic", "final_predictions")
-PLAIN_JOBS = ("archive", "word_counts", "daily_traffic", "traffic_rejects")
+PLAIN_JOBS = ("archive", "merged_archive", "word_counts", "daily_traffic", "traffic_rejects")
 
 
 def start_job(job: str, messages: DataFrame, work_dir: str, models: DataFrame | None = None,
@@ -28,6 +29,7 @@ def start_job(job: str, messages: DataFrame, work_dir: str, models: DataFrame |
     """Start a live job on a message stream; scoring jobs also put aside malformed messages in ``rejects/``.
 
     Results go to ``results/`` in ``work_dir``: files for archives, rejects and final predictions, else an upsert table.
+    ``merged_archive`` also merges its files as it goes; read it with ``MergedArchive``.
     """
     results, checkpoint = f"{work_dir}/results", f"{work_dir}/checkpoint"
     if job in SCORING_JOBS:
@@ -38,6 +40,8 @@ def start_job(job: str, messages: DataFrame, work_dir: str, models: DataFrame |
         return [start(messages, models, results, checkpoint, trigger=trigger), rejects]
     if job not in PLAIN_JOBS:
         raise ValueError(f"unknown job {job!r}; there are {', '.join(SCORING_JOBS + PLAIN_JOBS)}")
+    if job == "merged_archive":
+        return [start_merged_archive(messages, MergedArchive(results), trigger=trigger)]
     start = {"archive": jobs.start_archive, "word_counts": jobs.start_running_word_counts, "daily_traffic": jobs.start_daily_traffic,
              "traffic_rejects": jobs.start_rejects}[job]
     return [start(messages, results, checkpoint, trigger=trigger)]
