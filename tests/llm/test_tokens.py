@@ -29,9 +29,10 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-def test_pieces_give_the_ids_of_whole_texts(tokenizer, tokenizer_path):
-    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"))
-    for _ in range(2):  # the second time, all pieces are known
+@pytest.mark.parametrize("known_pieces", [1_000_000, 1])
+def test_pieces_give_the_ids_of_whole_texts(tokenizer, tokenizer_path, known_pieces):
+    encoder = TextEncoder(tokenizer_path("byte_bpe_50k.json"), known_pieces)
+    for _ in range(2):  # the second time, all pieces are known, or forgotten again
         found = encoder.encode(pa.array(ODD_TEXTS, pa.string()))
         assert [ids.tolist() for ids in found] == [ids_of(tokenizer, text) for text in ODD_TEXTS]
 

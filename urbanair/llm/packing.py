@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from urbanair.llm.batches import chunks
-from urbanair.llm.tokens import text_encoder
+from urbanair.llm.tokens import KNOWN_PIECES, text_encoder
 
 # Pieces that are packed together in one task.
 GROUP_PIECES = 50_000
@@ -36,11 +36,15 @@ _ROUNDS = 8
 _NONE = np.int64(1) << 40
 
 
-def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
-    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length and ids (little-endian 32-bit)."""
+def cut_documents(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
+                  known_pieces: int = KNOWN_PIECES) -> DataFrame:
+    """Pieces of at most ``capacity`` tokens: doc_id, piece, start, length and ids (little-endian 32-bit).
+
+    A worker remembers the ids of up to about ``known_pieces`` words; fewer take less memory and more time.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = text_encoder(tokenizer_file, known_pieces)
         for batch in batches:
             for first, texts in chunks(batch.column(1)):
                 owner, piece, start, ids = [], [], [], []

@@ -17,6 +17,8 @@ SEQUENCE_TOKENS = 1024
 TOXIC_SCORE = 0.3
 SHINGLE_WORDS = 3
 MAX_BITS = 3
+# Words that a worker remembers while it encodes training sequences, when earlier steps have already filled its memory.
+SEQUENCE_KNOWN_PIECES = 300_000
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 # Anyone with the key can undo pseudonyms. Jobs on real data pass their own secret.
@@ -43,7 +45,7 @@ def pack_documents(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
 def training_sequences(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """Sequences of up to 1,024 tokens that hold all ``documents`` (see ``packing.build_sequences``)."""
-    pieces = packing.cut_documents(documents, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS)
+    pieces = packing.cut_documents(documents, tokenizer_file("byte_bpe_50k.json"), END_ID, SEQUENCE_TOKENS, SEQUENCE_KNOWN_PIECES)
     return packing.build_sequences(table_store(spark, "sequences")(pieces.select("doc_id", "length", "ids")), SEQUENCE_TOKENS)
 
 

@@ -30,10 +30,11 @@ _UNCUT = rf"^{_SPACE}|[ \n]{_SPACE}|{_SPACE}[ \n]|\x00"
 class TextEncoder:
     """Encodes Arrow arrays of texts; special tokens in a text are ordinary text."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_pieces: int = KNOWN_PIECES):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
+        self.known_pieces = known_pieces
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         vocabulary = self.tokenizer.get_vocab()
@@ -85,7 +86,7 @@ class TextEncoder:
         pieces = pc.split_pattern(texts, _CUT)
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        if len(self.known) > KNOWN_PIECES:
+        if len(self.known) > self.known_pieces:
             self._forget()
         new = [piece for piece in distinct if piece not in self.known]
         if new:
@@ -110,7 +111,7 @@ class TextEncoder:
         return found
 
 
-@functools.lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+@functools.lru_cache(maxsize=1)
+def text_encoder(path: str, known_pieces: int = KNOWN_PIECES) -> TextEncoder:
     """The process's encoder for a tokenizer file; Spark keeps its Python workers, and so what it knows."""
-    return TextEncoder(path)
+    return TextEncoder(path, known_pieces)
