@@ -27,7 +27,7 @@ def busy(spark, tiny, tmp_path) -> str:
     return str(tmp_path)
 
 
-@pytest.mark.parametrize("query, most", [(traffic.daily_traffic_level, 3)])
+@pytest.mark.parametrize("query, most", [(traffic.daily_traffic_level, 3), (traffic.station_coverage_by_day, 2)])
 def test_a_busy_sensor_is_few_rows_in_the_station_lookup(spark, busy, monkeypatch, query, most):
     met = []
     assign = lookup.assign_station
