@@ -6,7 +6,7 @@ from compare import rows_of_spark
 from urbanair.operators.model import LinearModel, load_model, save_model
 from urbanair.plans import export, feeds, geo, traffic
 from urbanair.sources import air as air_source
-from urbanair.sources import catalogs
+from urbanair.sources import catalogs, sinks
 from urbanair.sources import traffic as traffic_source
 from urbanair.sources.traffic import read_traffic_lines
 
@@ -66,6 +66,16 @@ def test_collections_and_model_round_trip(spark, tiny, tmp_path):
     assert load_model(spark, str(tmp_path / "model")) == fitted
 
 
+def test_collections_are_stored_compressed(spark, tmp_path):
+    target = tmp_path / "docs"
+    docs = spark.range(5000, numPartitions=1).selectExpr("id AS reading", "'28079004' AS station", "id % 7 AS intensity")
+    docs.write.json(str(target))  # an earlier collection of plain files can grow
+    plain = sum(f.stat().st_size for f in target.glob("part-*"))
+    sinks.write_collection(docs, str(target))
+    assert sum(f.stat().st_size for f in target.glob("part-*")) < 1.2 * plain
+    assert rows_of_spark(sinks.read_collection(spark, str(target)).select(*docs.columns)) == rows_of_spark(docs.union(docs))
+
+
 def test_catalog_files_round_trip(spark, tiny, tmp_path):
     catalog = geo.build_sensor_catalog(spark, tiny, str(tmp_path / "catalog"))
     back = catalogs.read_sensor_catalog(spark, str(tmp_path / "catalog"))

@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 # Format used for document collections when no connector is configured:
 # one JSON document per line.
 DEFAULT_COLLECTION_FORMAT = "json"
+# Every document repeats the field names, so compressed files take a small part of the space. One task reads
+# such a file from start to end, hence the limit on its documents.
+DEFAULT_COLLECTION_OPTIONS = {"compression": "gzip", "maxRecordsPerFile": "1000000"}
 
 
 def write_lines(lines: DataFrame, folder: str, by: str = "file") -> None:
@@ -32,10 +35,11 @@ def write_collection(df: DataFrame, target: str, fmt: str = DEFAULT_COLLECTION_F
                      options: dict[str, str] | None = None) -> None:
     """Append one document per row to a collection.
 
-    ``fmt`` is any Spark data source; with the default it is a folder of JSON
+    ``fmt`` is any Spark data source; with the default it is a folder of compressed JSON
     Lines files, with a document-store connector ``target`` names the collection.
     """
-    writer = df.write.format(fmt).mode("append").options(**(options or {}))
+    defaults = DEFAULT_COLLECTION_OPTIONS if fmt == DEFAULT_COLLECTION_FORMAT else {}
+    writer = df.write.format(fmt).mode("append").options(**defaults | (options or {}))
     writer.save(target)
 
 
